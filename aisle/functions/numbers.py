@@ -61,6 +61,11 @@ def parse_quantity(col: Column) -> Column:
     return F.when(F.length(prefix) > 0, prefix.try_cast("double"))
 
 
+def _pattern(x: Column, pattern: str) -> Column:
+    """``format_number`` with a decimal pattern (SQL form; no grouping)."""
+    return F.call_function("format_number", x, F.lit(pattern))
+
+
 def _comma(col: Column) -> Column:
     return F.translate(col, ".", ",")
 
@@ -72,17 +77,17 @@ def format_energy(x: Column) -> Column:
 
 def format_one_dp(x: Column) -> Column:
     """One decimal with a decimal comma, rounded as Python prints the double."""
-    return _comma(F.format_number(x, "0.0"))
+    return _comma(_pattern(x, "0.0"))
 
 
 def format_two_dp(x: Column) -> Column:
     """Two decimals with a decimal comma."""
-    return _comma(F.format_number(x, "0.00"))
+    return _comma(_pattern(x, "0.00"))
 
 
 def format_short(x: Column) -> Column:
     """No decimals for whole numbers, otherwise one decimal, with a comma."""
-    return F.when(x == F.floor(x), F.format_number(x, "0")).otherwise(format_one_dp(x))
+    return F.when(x == F.floor(x), _pattern(x, "0")).otherwise(format_one_dp(x))
 
 
 STYLES = {
