@@ -220,9 +220,12 @@ def union_sources(records: DataFrame, source: str = "all") -> DataFrame:
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add a 1-based row number in a total order, without a one-partition window.
 
-    The rows are range-partitioned by the sort; each partition's size is
-    counted, and the running offsets (one number per partition) are added to a
-    row number within the partition.
+    The rows are range-partitioned and sorted by ``order``, which must be
+    total (it ends with a unique column), so each partition holds the same
+    rows in the same order whenever it is computed.  A row's place inside its
+    partition is its increasing id minus the partition's least id; the sizes
+    of the partitions (one row per partition, so a table with a known bound)
+    give each partition's offset.  No second shuffle of the data is needed.
     """
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     ordered = ordered.withColumn("_inpart", F.monotonically_increasing_id())
@@ -233,7 +236,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         (F.sum("_n").over(_window_all_partitions()) - F.col("_n")).alias("_offset"),
     )
     numbered = ordered.join(F.broadcast(offsets), "_pid").select(
-        "*", (F.col("_offset") + F.col("_inpart") - F.col("_first") + 1).alias(name)
+        "*", (F.col("_offset") + F.col("_inpart") - F.col("_first") + 1).cast("bigint").alias(name)
     )
     return numbered.drop("_pid", "_inpart", "_first", "_offset")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aisle import config as C
 from aisle.functions import json as J
 from aisle.functions.numbers import extract_price, numeric_text_to_double
+from aisle.functions.sizing import broadcast_if_small
 from aisle.functions.text import is_http_url, nonempty, sanitise_key
 from aisle.sources.listing_files import file_category, latest_files, with_document
 
@@ -58,9 +59,19 @@ def _number_or_text(v: Column) -> Column:
     )
 
 
-def billa_items(pages: DataFrame) -> DataFrame:
-    """Candidate rows of Billa listing files, priced, before validation."""
-    files = with_document(latest_files(pages.filter(F.col("source") == C.BILLA)))
+def _files(pages: DataFrame, source: str, latest: bool) -> DataFrame:
+    """Pages of one source, parsed; only the latest capture of each file when ``latest``."""
+    chosen = pages.filter(F.col("source") == source)
+    return with_document(latest_files(chosen) if latest else chosen)
+
+
+def billa_items(pages: DataFrame, latest: bool = True) -> DataFrame:
+    """Candidate rows of Billa listing files, priced, before validation.
+
+    With ``latest`` only the last capture of each file counts; otherwise every
+    page row gives its candidates (as a stream of captures does).
+    """
+    files = _files(pages, C.BILLA, latest)
     results = J.array(F.col("doc"), "$.results")
     ok = J.jtype(F.col("doc")).startswith("OBJECT") & results.isNotNull()
     items = _explode_items(files, results, F.coalesce(ok, F.lit(False)))
@@ -86,6 +97,7 @@ def billa_items(pages: DataFrame) -> DataFrame:
         "source",
         F.col("pos").alias("item_pos"),
         "file_name",
+        "captured_at",
         (F.col("pos") < 0).alias("bad_body"),
         F.concat(F.lit(C.BILLA_PRODUCT_URL), slug).alias("product_url"),
         slug.alias("lookup_id"),
@@ -105,9 +117,9 @@ def billa_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def tesco_items(pages: DataFrame) -> DataFrame:
-    """Candidate rows of Tesco listing files, priced, before validation."""
-    files = with_document(latest_files(pages.filter(F.col("source") == C.TESCO)))
+def tesco_items(pages: DataFrame, latest: bool = True) -> DataFrame:
+    """Candidate rows of Tesco listing files, priced, before validation (see :func:`billa_items`)."""
+    files = _files(pages, C.TESCO, latest)
     results = J.array(F.col("doc"), "$[0].data.category.results")
     ok = J.jtype(F.col("doc")).startswith("ARRAY") & results.isNotNull()
     items = _explode_items(files, results, F.coalesce(ok, F.lit(False)))
@@ -128,8 +140,10 @@ def tesco_items(pages: DataFrame) -> DataFrame:
     token = F.substring_index(F.try_variant_get(promo, "$.unitSellingInfo", "string"), " ", 1)
     token_value = numeric_text_to_double(F.translate(token, ",", "."))
     image_v = get("$.defaultImageUrl")
+    # A missing key rejects the item; an explicit JSON null image is allowed,
+    # since the image is optional in the product schema.
     fields_ok = (
-        J.present(image_v)
+        image_v.isNotNull()
         & F.try_variant_get(seller, "$.promotions", "variant").isNotNull()
         & F.try_variant_get(seller, "$.price.unitOfMeasure", "variant").isNotNull()
         & ((F.coalesce(F.size(promos), F.lit(0)) == 0) | desc.isNotNull())
@@ -139,6 +153,7 @@ def tesco_items(pages: DataFrame) -> DataFrame:
         "source",
         F.col("pos").alias("item_pos"),
         "file_name",
+        "captured_at",
         (F.col("pos") < 0).alias("bad_body"),
         F.concat(F.lit(C.TESCO_PRODUCT_URL), tesco_id).alias("product_url"),
         tesco_id.alias("lookup_id"),
@@ -185,12 +200,19 @@ def classify(items: DataFrame) -> DataFrame:
     return items.withColumn("reason", reject_reason(items))
 
 
-def candidates(pages: DataFrame, sources: tuple[str, ...] = (C.TESCO, C.BILLA)) -> DataFrame:
-    """Classified candidates of the chosen sources, in the shared column shape."""
+def candidates(
+    pages: DataFrame, sources: tuple[str, ...] = (C.TESCO, C.BILLA), latest: bool = True
+) -> DataFrame:
+    """Classified candidates of the chosen sources, in the shared column shape.
+
+    With ``latest`` only the last capture of each file counts; otherwise each
+    page row is read on its own and ``captured_at`` is kept.
+    """
     parts = []
+    extra = [] if latest else ["captured_at"]
     for source in sources:
-        items = billa_items(pages) if source == C.BILLA else tesco_items(pages)
-        parts.append(classify(items).select(*PRODUCT_COLUMNS, "lookup_id", "reason"))
+        items = billa_items(pages, latest) if source == C.BILLA else tesco_items(pages, latest)
+        parts.append(classify(items).select(*PRODUCT_COLUMNS, *extra, "lookup_id", "reason"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -277,13 +299,14 @@ def label_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 
     A category matches when the source is equal and its code, reduced to
     letters, digits, ``-`` and ``_``, equals ``product_category``.  The
-    category list holds a few hundred rows at most, so it is broadcast.
+    category list is a menu of a few hundred rows; it is broadcast once its
+    size has been checked.
     """
     labels = _category_keys(categories).select(
         F.col("source").alias("_src"), F.col("key").alias("_key"), F.col("label").alias("_label")
     )
     joined = products.join(
-        F.broadcast(labels),
+        broadcast_if_small(labels),
         (F.col("source") == F.col("_src")) & (F.col("product_category") == F.col("_key")),
         "left",
     )
