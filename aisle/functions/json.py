@@ -56,3 +56,17 @@ def text(v: Column) -> Column:
 def array(v: Column, path: str = "$") -> Column:
     """The value at ``path`` as ``array<variant>``, or null when it is not an array."""
     return F.try_variant_get(v, path, "array<variant>")
+
+
+def is_object_text(text: Column, doc: Column) -> Column:
+    """True when ``text`` parsed (``doc`` not null) and is a JSON object; never null.
+
+    Parsed text is an object exactly when its first non-blank character is
+    ``{``, so the test never walks a large document.
+    """
+    return F.coalesce(doc.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+
+
+def is_array_text(text: Column, doc: Column) -> Column:
+    """True when ``text`` parsed (``doc`` not null) and is a JSON array; never null."""
+    return F.coalesce(doc.isNotNull() & text.rlike(r"^\s*\["), F.lit(False))

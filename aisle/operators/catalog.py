@@ -48,9 +48,13 @@ def source_rank(source: Column) -> Column:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Records whose text is a JSON object, with the parsed variant in ``doc``."""
+    """Records whose text is a JSON object, with the parsed variant in ``doc``.
+
+    The object test looks at the first character of text that parsed, which
+    costs nothing next to walking the document for its type.
+    """
     parsed = records.withColumn("doc", F.try_parse_json("record"))
-    return parsed.filter(F.coalesce(J.jtype(F.col("doc")).startswith("OBJECT"), F.lit(False)))
+    return parsed.filter(J.is_object_text(F.col("record"), F.col("doc")))
 
 
 def _name(doc: Column) -> Column:
@@ -117,15 +121,28 @@ def _last_per_key(entries: Column) -> Column:
     return F.filter(entries, unique_from_here)
 
 
-def conform_nutrition(doc: Column) -> Column:
-    """Nutrition as ``map<string,string>`` with Czech keys; null stays null, ``{}`` stays ``{}``."""
-    raw = J.get(doc, "$.nutrition", "map<string,variant>")
-    entries = F.transform(
+def nutrition_entries(raw: Column) -> Column:
+    """Stored nutrition entries with Czech keys and display text, in written order."""
+    return F.transform(
         F.map_entries(raw),
         lambda e: F.struct(_czech_key(e["key"]).alias("key"), _value_text(e["value"]).alias("value")),
     )
-    entries = F.filter(_last_per_key(entries), lambda e: e["value"].isNotNull())
-    return F.when(raw.isNotNull(), F.map_from_entries(entries).cast("map<string,string>"))
+
+
+def nutrition_map(raw: Column, entries: Column) -> Column:
+    """Nutrition as ``map<string,string>``; null stays null, ``{}`` stays ``{}``.
+
+    ``entries`` should be a column of :func:`nutrition_entries`: the last-key
+    rule looks at the whole list once per entry.
+    """
+    kept = F.filter(_last_per_key(entries), lambda e: e["value"].isNotNull())
+    return F.when(raw.isNotNull(), F.map_from_entries(kept).cast("map<string,string>"))
+
+
+def conform_nutrition(doc: Column) -> Column:
+    """Nutrition of a parsed record as ``map<string,string>`` with Czech keys."""
+    raw = J.get(doc, "$.nutrition", "map<string,variant>")
+    return nutrition_map(raw, nutrition_entries(raw))
 
 
 def _kind_name(k: Column) -> Column:
@@ -135,70 +152,113 @@ def _kind_name(k: Column) -> Column:
     return F.coalesce(named, k)
 
 
-def conform_allergies(record: Column) -> Column:
-    """Allergies as ``map<kind, array<string>>`` with Czech kinds, in written order.
+def allergy_text(record: Column) -> Column:
+    """The stored allergies JSON text: ``allergies`` when present, else ``allergens``."""
+    raw = F.from_json(record, "struct<allergies:string, allergens:string>")
+    return F.coalesce(raw["allergies"], raw["allergens"])
 
-    ``allergies`` is used when present, else ``allergens``.  A flat list
-    becomes ``{'Obsahuje': list}``; kinds with a null or non-list value are
-    dropped.
+
+def allergy_entries(text: Column) -> Column:
+    """Kinds of an allergies object with Czech names and their lists, in written order.
+
+    Kinds whose value is null or not a list are dropped.
     """
-    raw = F.from_json(record, "struct<allergies:string, allergens:string>")
-    text = F.coalesce(raw["allergies"], raw["allergens"])
-    as_list = F.from_json(text, "array<string>")
-    as_map = F.from_json(text, "map<string,string>")
     entries = F.transform(
-        F.map_entries(as_map),
+        F.map_entries(F.from_json(text, "map<string,string>")),
         lambda e: F.struct(
             _kind_name(e["key"]).alias("key"), F.from_json(e["value"], "array<string>").alias("value")
         ),
     )
-    entries = _last_per_key(F.filter(entries, lambda e: e["value"].isNotNull()))
+    return F.filter(entries, lambda e: e["value"].isNotNull())
+
+
+def allergy_map(text: Column, entries: Column) -> Column:
+    """Allergies as ``map<kind, array<string>>``; a flat list becomes ``{'Obsahuje': list}``.
+
+    ``entries`` should be a column of :func:`allergy_entries`: the last-kind
+    rule looks at the whole list once per entry.
+    """
     starts = F.ltrim(text)
     return (
-        F.when(starts.startswith("["), F.create_map(F.lit(C.CONTAINS), as_list))
-        .when(starts.startswith("{"), F.map_from_entries(entries))
+        F.when(starts.startswith("["), F.create_map(F.lit(C.CONTAINS), F.from_json(text, "array<string>")))
+        .when(starts.startswith("{"), F.map_from_entries(_last_per_key(entries)))
         .cast("map<string,array<string>>")
     )
 
 
+def conform_allergies(record: Column) -> Column:
+    """Allergies of a record as ``map<kind, array<string>>`` with Czech kinds, in written order.
+
+    The allergen part is read as JSON text, not from the variant, because a
+    variant object does not keep the order its keys were written in.
+    """
+    text = allergy_text(record)
+    return allergy_map(text, allergy_entries(text))
+
+
 def conform_catalog(records: DataFrame) -> DataFrame:
     """One conformed product row per scanned record.
 
     ``price`` is the first non-null of ``price``, ``sale_price`` and
     ``original_price``; names, categories and images take the first non-empty
     of their alternative field names; other fields are copied.
+
+    Two projections: the first reads every field out of the variant once, the
+    second derives the typed columns from those plain columns.  Each derived
+    value refers to its inputs several times, so Catalyst keeps the steps
+    apart instead of repeating the variant reads in every reference.
     """
     doc = F.col("doc")
-
-    def number(path: str) -> Column:
-        return J.get(doc, path, "double")
-
-    def text(path: str) -> Column:
-        return J.get(doc, path, "string")
-
-    return _parsed(records).select(
+    fields = {
+        "_item_name": "$.item_name",
+        "_name": "$.name",
+        "_title": "$.title",
+        "_product_category": "$.product_category",
+        "_category": "$.category",
+        "_image_url": "$.image_url",
+        "_image": "$.image",
+    }
+    numbers = ("price", "sale_price", "original_price", "original_ppu", "sale_ppu")
+    texts = ("sale_requirement", "ingredients", "unit_code", "product_url", "gtin")
+    raw_nutrition = J.get(doc, "$.nutrition", "map<string,variant>")
+    read = _parsed(records).select(
+        "record_id",
+        "source",
+        "file_name",
+        "pos",
+        "record",
+        *[J.get(doc, path).alias(name) for name, path in fields.items()],
+        *[J.get(doc, f"$.{n}", "double").alias(n) for n in numbers],
+        *[J.get(doc, f"$.{n}", "string").alias(n) for n in texts],
+        raw_nutrition.alias("_nutrition"),
+        nutrition_entries(raw_nutrition).alias("_nutrition_entries"),
+        allergy_text(F.col("record")).alias("_allergies"),
+    ).withColumn("_allergy_entries", allergy_entries(F.col("_allergies")))
+
+    def first_text(*names: str) -> Column:
+        return first_nonempty(*[J.text(F.col(n)) for n in names])
+
+    return read.select(
         "record_id",
         "source",
         source_rank(F.col("source")).alias("source_rank"),
         "file_name",
         "pos",
-        _name(doc).alias("item_name"),
-        first_nonempty(J.text(J.get(doc, "$.product_category")), J.text(J.get(doc, "$.category"))).alias(
-            "product_category"
-        ),
-        first_nonempty(J.text(J.get(doc, "$.image_url")), J.text(J.get(doc, "$.image"))).alias("image_url"),
-        F.coalesce(number("$.price"), number("$.sale_price"), number("$.original_price")).alias("price"),
-        number("$.original_price").alias("original_price"),
-        number("$.sale_price").alias("sale_price"),
-        text("$.sale_requirement").alias("sale_requirement"),
-        text("$.ingredients").alias("ingredients"),
-        conform_nutrition(doc).alias("nutrition"),
-        conform_allergies(F.col("record")).alias("allergies"),
-        number("$.original_ppu").alias("original_ppu"),
-        number("$.sale_ppu").alias("sale_ppu"),
-        text("$.unit_code").alias("unit_code"),
-        text("$.product_url").alias("product_url"),
-        text("$.gtin").alias("gtin"),
+        first_text("_item_name", "_name", "_title").alias("item_name"),
+        first_text("_product_category", "_category").alias("product_category"),
+        first_text("_image_url", "_image").alias("image_url"),
+        F.coalesce(F.col("price"), F.col("sale_price"), F.col("original_price")).alias("price"),
+        "original_price",
+        "sale_price",
+        "sale_requirement",
+        "ingredients",
+        nutrition_map(F.col("_nutrition"), F.col("_nutrition_entries")).alias("nutrition"),
+        allergy_map(F.col("_allergies"), F.col("_allergy_entries")).alias("allergies"),
+        "original_ppu",
+        "sale_ppu",
+        "unit_code",
+        "product_url",
+        "gtin",
     )
 
 

@@ -73,7 +73,7 @@ def billa_items(pages: DataFrame, latest: bool = True) -> DataFrame:
     """
     files = _files(pages, C.BILLA, latest)
     results = J.array(F.col("doc"), "$.results")
-    ok = J.jtype(F.col("doc")).startswith("OBJECT") & results.isNotNull()
+    ok = J.is_object_text(F.col("body"), F.col("doc")) & results.isNotNull()
     items = _explode_items(files, results, F.coalesce(ok, F.lit(False)))
     it = F.col("item")
 
@@ -121,7 +121,7 @@ def tesco_items(pages: DataFrame, latest: bool = True) -> DataFrame:
     """Candidate rows of Tesco listing files, priced, before validation (see :func:`billa_items`)."""
     files = _files(pages, C.TESCO, latest)
     results = J.array(F.col("doc"), "$[0].data.category.results")
-    ok = J.jtype(F.col("doc")).startswith("ARRAY") & results.isNotNull()
+    ok = J.is_array_text(F.col("body"), F.col("doc")) & results.isNotNull()
     items = _explode_items(files, results, F.coalesce(ok, F.lit(False)))
     node = F.try_variant_get(F.col("item"), "$.node", "variant")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from aisle.operators import catalog
-from aisle.session import new_output_dir
+from aisle.session import new_output_dir, output_root
 from aisle.sources.tables import read_table
 
 # Column types of a conformed catalog, as written to and read from JSON lines.
@@ -52,10 +52,36 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conformed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full conformed catalog of a folder, with display columns, for searching."""
+    """The conformed catalog of a folder as a plan over its saved records."""
     return catalog.conform_catalog(_records(spark, base_dir))
 
 
+# Conformed catalogs already written in this application: input folder and
+# output root -> Parquet folder.  Capture folders are immutable snapshots, so
+# one conform per folder serves every later search of the application.
+_STORED: dict[tuple[str, str, str], str] = {}
+
+
+def stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The conformed catalog of a folder, written once as Parquet and read back.
+
+    Searching is many small reads of one catalog.  Conforming parses every
+    JSON record, so it is done once per folder and application; searches
+    then scan a typed, columnar table where filters reach the Parquet reader
+    and only the columns a search uses are read.  Writing the table also cuts
+    the lineage: a lost executor re-reads Parquet instead of re-parsing JSON.
+    """
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), output_root(spark))
+    path = _STORED.get(key)
+    if path is None:
+        path = new_output_dir(spark, "conformed_catalog")
+        conformed(spark, base_dir).select(*CONFORMED_SCHEMA.fieldNames()).write.mode(
+            "errorifexists"
+        ).parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
+
+
 def scan_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per stored product record that is a JSON object."""
     return catalog.scan_catalog(_records(spark, base_dir))

@@ -1,5 +1,9 @@
 """Search jobs over the conformed catalog of a folder's saved catalog records.
 
+The catalog is conformed once per folder and stored as Parquet
+(:func:`aisle.plans.catalog_jobs.stored_catalog`); every search reads that
+table, so filters and column pruning reach the scan.
+
 Each job takes a session, the folder and the search parameters, and returns
 a DataFrame; the parameter defaults are an example request a shopper might
 send (for instance: milk products on sale, cheapest first).  Sorted results
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from aisle import config as C
 from aisle.operators import display, search
 from aisle.operators.search import SearchRequest
-from aisle.plans.catalog_jobs import conformed
+from aisle.plans.catalog_jobs import stored_catalog as conformed
 
 # Example requests used as parameter defaults.
 MILK_ON_SALE = SearchRequest(text="mleko", on_sale=True, sort="price")

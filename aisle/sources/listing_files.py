@@ -30,10 +30,9 @@ def with_document(files: DataFrame) -> DataFrame:
     return files.withColumn("doc", F.try_parse_json("body"))
 
 
-def is_readable(doc) -> F.Column:
-    """A body is readable when it parses as a JSON object or array."""
-    t = J.jtype(doc)
-    return F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+def is_readable(body, doc) -> F.Column:
+    """A body is readable when it parses (``doc`` not null) as a JSON object or array."""
+    return J.is_object_text(body, doc) | J.is_array_text(body, doc)
 
 
 def file_category(file_name) -> F.Column:
@@ -51,5 +50,5 @@ def scan_raw_pages(pages: DataFrame) -> DataFrame:
         "file_name",
         category_of_stem(stem).alias("category"),
         F.when(F.length(page) > 0, page.try_cast("int")).alias("page"),
-        is_readable(F.col("doc")).alias("readable"),
+        is_readable(F.col("body"), F.col("doc")).alias("readable"),
     )
