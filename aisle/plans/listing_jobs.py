@@ -18,7 +18,7 @@ from aisle.functions.numbers import extract_price, parse_price_text
 from aisle.functions.text import sanitise_key
 from aisle.operators import capture, listings
 from aisle.operators.enrich import derive_lookup_keys
-from aisle.session import new_output_dir
+from aisle.session import checkpointed, new_output_dir
 from aisle.sources.listing_files import scan_raw_pages as scan_files
 from aisle.sources.tables import read_table
 
@@ -36,10 +36,11 @@ def write_products(spark: SparkSession, pages: DataFrame, source: str, out_dir:
     ``out_dir`` receives ``products/`` and ``rejects/`` as Parquet; a new
     folder under the session's output folder is used when it is not given.
     Products and rejects come from one classification of the candidates,
-    which is cached for the two writes.
+    saved in the checkpoint folder for the two writes, so each page is parsed
+    once.
     """
     out = out_dir or new_output_dir(spark, f"{source}_products")
-    items = listings.candidates(pages, (source,))
+    items = checkpointed(listings.candidates(pages, (source,)))
     valid = items.filter(F.col("reason").isNull()).select(*PRODUCT_COLUMNS)
     rejects = items.filter(F.col("reason").isNotNull()).select("source", "file_name", "item_pos", "reason")
     listings.dedup_products(valid).write.mode("overwrite").parquet(f"{out}/products")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Recommended settings for the jobs; AQE re-plans joins and splits skewed
 # partitions at run time.
@@ -13,6 +13,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing captured JSON costs far more CPU per shuffled byte than usual,
+    # so small shuffles are not merged below 256 KB per partition; large
+    # shuffles are still cut at the advisory 64 MB.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -63,3 +67,14 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share or remove folders."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared checkpoint folder.
+
+    For intermediate results that a job reads more than once: the later reads
+    start from the saved files, and a lost executor does not recompute the
+    lineage before them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
