@@ -133,11 +133,32 @@ def _name_in(names: tuple[str, ...]):
     return lambda e: e["name"].isin(*names)
 
 
-def billa_detail_facts(doc: Column) -> Column:
+def billa_nutrient_entries(doc: Column) -> Column:
+    """Readable ``(name, value)`` nutrient entries of a Billa detail body, stripped.
+
+    A value is readable when it is a plain decimal with a dot and its name is
+    not empty.
+    """
+    food = F.try_variant_get(doc, "$.additionalInformation[0].foodInformation", "variant")
+    data = F.coalesce(J.array(food, "$.calculatedNutrition.data"), F.array().cast("array<variant>"))
+    entries = F.transform(
+        data,
+        lambda e: F.struct(
+            strip(F.try_variant_get(e, "$.name", "string")).alias("name"),
+            strip(F.try_variant_get(e, "$.valuePer100", "string")).alias("value"),
+        ),
+    )
+    return F.filter(entries, lambda e: e["value"].rlike(PLAIN_DECIMAL) & (F.length(e["name"]) > 0))
+
+
+def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
     """Nutrition map, allergens, ingredients and status of one Billa detail body.
 
     Returns a struct.  A numeric or null nutrient value, a non-string name, or
     an empty ``additionalInformation`` list makes the record an error.
+    ``readable`` is the column of :func:`billa_nutrient_entries` when the
+    caller has computed it in an earlier projection: every nutrient looks it
+    up, and a list built inside the expression would be rebuilt each time.
     """
     info = J.array(doc, "$.additionalInformation")
     info_missing = F.try_variant_get(doc, "$.additionalInformation", "variant").isNull()
@@ -157,14 +178,8 @@ def billa_detail_facts(doc: Column) -> Column:
         return v.isNotNull() & ~J.is_string(v)
 
     bad_entry = F.exists(data, lambda e: wrong_type(e, "name") | wrong_type(e, "valuePer100"))
-    entries = F.transform(
-        data,
-        lambda e: F.struct(
-            strip(F.try_variant_get(e, "$.name", "string")).alias("name"),
-            strip(F.try_variant_get(e, "$.valuePer100", "string")).alias("value"),
-        ),
-    )
-    readable = F.filter(entries, lambda e: e["value"].rlike(PLAIN_DECIMAL) & (F.length(e["name"]) > 0))
+    if readable is None:
+        readable = billa_nutrient_entries(doc)
     pairs = [(C.BASIS_KEY, basis)]
     for names, label, style, unit in C.BILLA_NUTRIENTS:
         last = F.get(F.reverse(F.filter(readable, _name_in(names))), 0)
@@ -281,7 +296,9 @@ def _tag_list(tags: Column) -> Column:
 def billa_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
     """Billa detail facts per lookup key, for parsable successful responses."""
     bodies = final_bodies(responses, resolved, C.BILLA).filter(F.col("doc").isNotNull())
-    return bodies.select("lookup_key", billa_detail_facts(F.col("doc")).alias("f")).select("lookup_key", "f.*")
+    with_entries = bodies.select("lookup_key", "doc", billa_nutrient_entries(F.col("doc")).alias("_readable"))
+    facts = billa_detail_facts(F.col("doc"), F.col("_readable"))
+    return with_entries.select("lookup_key", facts.alias("f")).select("lookup_key", "f.*")
 
 
 def off_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
