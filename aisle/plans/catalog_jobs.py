@@ -110,3 +110,79 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     """A folder written by :func:`write_catalog`, with every conformed column."""
     return catalog.read_written_catalog(spark, path, CONFORMED_SCHEMA)
 
+
+
+# Reference SQL (DuckDB) of scan_catalog: records that are JSON objects, and
+# whether any of the name fields is a non-empty string.
+SCAN_CATALOG_SQL = r"""
+SELECT
+    record_id, source, file_name, pos,
+    coalesce(
+        (json_type(record, '$.item_name') = 'VARCHAR' AND length(json_extract_string(record, '$.item_name')) > 0)
+        OR (json_type(record, '$.name') = 'VARCHAR' AND length(json_extract_string(record, '$.name')) > 0)
+        OR (json_type(record, '$.title') = 'VARCHAR' AND length(json_extract_string(record, '$.title')) > 0),
+        false) AS has_name
+FROM catalog_records
+WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+"""
+
+# Reference SQL of union_sources for all sources: every scanned record of a
+# known source numbered in menu order, file name and position.
+UNION_SOURCES_SQL = r"""
+WITH scanned AS (
+    SELECT record_id, source, file_name, pos, CASE source WHEN 'tesco' THEN 0 WHEN 'billa' THEN 1 END AS source_rank
+    FROM catalog_records
+    WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+)
+SELECT
+    row_number() OVER (ORDER BY source_rank, file_name, pos, record_id) AS position,
+    record_id, source, CAST(source_rank AS INTEGER) AS source_rank
+FROM scanned
+WHERE source_rank IS NOT NULL
+"""
+
+# The scalar columns of the conformed catalog in DuckDB SQL, for the reference
+# SQL of the searches: names, categories and prices from their alternative
+# fields, and whether the record has a nutrition object and allergen kinds.
+CONFORMED_FIELDS_SQL = r"""
+WITH parsed AS (
+    SELECT
+        record_id, source, file_name, pos, record,
+        CASE WHEN coalesce(json_type(record, '$.allergies'), 'NULL') <> 'NULL'
+             THEN json_extract(record, '$.allergies') ELSE json_extract(record, '$.allergens') END AS allergy_json
+    FROM catalog_records
+    WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+), fields AS (
+    SELECT
+        record_id,
+        source,
+        CASE source WHEN 'tesco' THEN 0 WHEN 'billa' THEN 1 END AS source_rank,
+        file_name,
+        pos,
+        coalesce(
+            CASE WHEN json_type(record, '$.item_name') = 'VARCHAR' THEN nullif(json_extract_string(record, '$.item_name'), '') END,
+            CASE WHEN json_type(record, '$.name') = 'VARCHAR' THEN nullif(json_extract_string(record, '$.name'), '') END,
+            CASE WHEN json_type(record, '$.title') = 'VARCHAR' THEN nullif(json_extract_string(record, '$.title'), '') END
+        ) AS item_name,
+        coalesce(
+            CASE WHEN json_type(record, '$.product_category') = 'VARCHAR'
+                 THEN nullif(json_extract_string(record, '$.product_category'), '') END,
+            CASE WHEN json_type(record, '$.category') = 'VARCHAR'
+                 THEN nullif(json_extract_string(record, '$.category'), '') END
+        ) AS product_category,
+        TRY_CAST(json_extract_string(record, '$.price') AS DOUBLE) AS stored_price,
+        TRY_CAST(json_extract_string(record, '$.original_price') AS DOUBLE) AS original_price,
+        TRY_CAST(json_extract_string(record, '$.sale_price') AS DOUBLE) AS sale_price,
+        json_extract_string(record, '$.sale_requirement') AS sale_requirement,
+        json_extract_string(record, '$.ingredients') AS ingredients,
+        coalesce(json_type(record, '$.nutrition') = 'OBJECT', false) AS has_nutrition,
+        CASE json_type(allergy_json)
+            WHEN 'ARRAY' THEN true
+            WHEN 'OBJECT' THEN coalesce(list_bool_or(list_transform(
+                json_keys(allergy_json), lambda k: json_type(allergy_json, '$."' || k || '"') = 'ARRAY')), false)
+            ELSE false
+        END AS has_allergy_kinds
+    FROM parsed
+)
+SELECT *, coalesce(stored_price, sale_price, original_price) AS price FROM fields
+"""

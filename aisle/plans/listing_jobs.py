@@ -149,3 +149,53 @@ def sanitised_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """The category list with the key each code is stored under."""
     categories = read_table(spark, base_dir, "categories")
     return categories.withColumn("category_key", sanitise_key(F.col("code")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) of scan_raw_pages:
+# the last capture of each file, its category and page from the name, and
+# whether the body is a JSON object or array.
+SCAN_RAW_PAGES_SQL = r"""
+WITH latest AS (
+    SELECT source, file_name, body
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, file_name ORDER BY captured_at DESC) AS rn
+        FROM listing_pages
+    )
+    WHERE rn = 1
+), named AS (
+    SELECT source, file_name, body, regexp_replace(file_name, '\.json$', '') AS stem FROM latest
+)
+SELECT
+    source,
+    file_name,
+    CASE WHEN contains(stem, '_page_') THEN regexp_extract(stem, '^(.*)_page_', 1) ELSE stem END AS category,
+    TRY_CAST(NULLIF(regexp_extract(stem, '_page_([0-9]+)$', 1), '') AS INTEGER) AS page,
+    coalesce(json_valid(body) AND json_type(body) IN ('OBJECT', 'ARRAY'), false) AS readable
+FROM named
+"""
+
+# Reference SQL of resume_capture: per source, the category with the greatest
+# menu position that has a saved page resumes after its last page; later
+# categories start from page 0.
+RESUME_CAPTURE_SQL = r"""
+WITH cats AS (
+    SELECT source, position, code, regexp_replace(code, '[^\p{L}\p{Nd}_-]', '', 'g') AS category_key
+    FROM categories
+), saved AS (
+    SELECT c.source, c.position, max(p.page) AS last_page
+    FROM listing_pages p JOIN cats c ON p.source = c.source AND p.category_key = c.category_key
+    GROUP BY c.source, c.position
+), checkpoint AS (
+    SELECT source, max(position) AS position FROM saved GROUP BY source
+)
+SELECT
+    c.source,
+    c.position,
+    c.code,
+    CAST(CASE WHEN k.position IS NOT NULL AND c.position = k.position THEN s.last_page + 1 ELSE 0 END AS INTEGER)
+        AS next_page
+FROM cats c
+LEFT JOIN checkpoint k ON c.source = k.source
+LEFT JOIN saved s ON s.source = c.source AND s.position = c.position
+WHERE k.position IS NULL OR c.position >= k.position
+"""

@@ -183,3 +183,82 @@ def detail_availability(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every nutrition entry with its display text read as a number."""
     return display.parse_quantities(conformed(spark, base_dir))
+
+
+def _over_catalog(select: str) -> str:
+    """A reference query over the conformed catalog's scalar columns as ``catalog``."""
+    from aisle.plans.catalog_jobs import CONFORMED_FIELDS_SQL
+
+    return f"WITH catalog AS ({CONFORMED_FIELDS_SQL})\n{select}"
+
+
+# Reference SQL (DuckDB) of the searches with their default parameters.  Folding
+# uses DuckDB's strip_accents, which removes the same combining marks for the
+# Latin letters of product names.
+
+# filter_category('Other'): records with no category.
+FILTER_CATEGORY_SQL = _over_catalog("SELECT record_id FROM catalog WHERE product_category IS NULL")
+
+# filter_price(50, 200): price within the bounds, or no price.
+FILTER_PRICE_SQL = _over_catalog(
+    "SELECT record_id FROM catalog WHERE price IS NULL OR (price >= 50 AND price <= 200)"
+)
+
+# filter_on_sale: a sale price other than the original, or a card requirement.
+FILTER_ON_SALE_SQL = _over_catalog(
+    "SELECT record_id FROM catalog WHERE (sale_price IS NOT NULL AND sale_price IS DISTINCT FROM original_price)"
+    " OR length(sale_requirement) > 0"
+)
+
+# search_names('POLO mleko'): every folded term in the folded name.
+SEARCH_NAMES_SQL = _over_catalog(
+    "SELECT record_id FROM catalog"
+    " WHERE contains(strip_accents(lower(item_name)), 'polo') AND contains(strip_accents(lower(item_name)), 'mleko')"
+)
+
+# exclude_ingredients(['palmovy olej']): folded ingredients without the phrase.
+EXCLUDE_INGREDIENTS_SQL = _over_catalog(
+    "SELECT record_id FROM catalog"
+    " WHERE coalesce(ingredients, '') = '' OR NOT contains(strip_accents(lower(ingredients)), 'palmovy olej')"
+)
+
+# result_counts of 'mleko' on sale.
+RESULT_COUNTS_SQL = _over_catalog(
+    "SELECT count(*) AS matches, greatest(1, CAST(ceil(count(*) / 48.0) AS BIGINT)) AS pages FROM catalog"
+    " WHERE contains(strip_accents(lower(item_name)), 'mleko')"
+    " AND ((sale_price IS NOT NULL AND sale_price IS DISTINCT FROM original_price) OR length(sale_requirement) > 0)"
+)
+
+# sort_input_order: every record in menu, file and position order.
+SORT_INPUT_ORDER_SQL = _over_catalog(
+    "SELECT row_number() OVER (ORDER BY source_rank, file_name, pos, record_id) AS rank, record_id FROM catalog"
+)
+
+# sort_by_price ascending: missing prices last, ties in input order.
+SORT_BY_PRICE_SQL = _over_catalog(
+    "SELECT row_number() OVER (ORDER BY price ASC NULLS LAST, source_rank, file_name, pos, record_id) AS rank,"
+    " record_id, price FROM catalog"
+)
+
+# paginate: page 1 of the price order.
+PAGINATE_SQL = f"SELECT rank, record_id FROM ({SORT_BY_PRICE_SQL}) WHERE rank BETWEEN 1 AND 48"
+
+# search_products: 'mleko' on sale, cheapest first, page 1.
+SEARCH_PRODUCTS_SQL = _over_catalog(
+    "SELECT * FROM (SELECT row_number() OVER (ORDER BY price ASC NULLS LAST, source_rank, file_name, pos, record_id)"
+    " AS rank, record_id, item_name, price, sale_price FROM catalog"
+    " WHERE contains(strip_accents(lower(item_name)), 'mleko')"
+    " AND ((sale_price IS NOT NULL AND sale_price IS DISTINCT FROM original_price) OR length(sale_requirement) > 0))"
+    " WHERE rank <= 48"
+)
+
+# category_facet: distinct categories, 'Other' for none.
+CATEGORY_FACET_SQL = _over_catalog("SELECT DISTINCT coalesce(product_category, 'Other') AS category FROM catalog")
+
+# detail_availability: which detail parts each record has.
+DETAIL_AVAILABILITY_SQL = _over_catalog(
+    "SELECT record_id, coalesce(length(ingredients) > 0, false) AS has_ingredients,"
+    " has_allergy_kinds AS has_allergens, has_nutrition,"
+    " NOT (coalesce(length(ingredients) > 0, false) OR has_allergy_kinds OR has_nutrition) AS no_details"
+    " FROM catalog"
+)
