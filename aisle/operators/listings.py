@@ -59,23 +59,30 @@ def _number_or_text(v: Column) -> Column:
     )
 
 
-def _files(pages: DataFrame, source: str, latest: bool) -> DataFrame:
-    """Pages of one source, parsed; only the latest capture of each file when ``latest``."""
-    chosen = pages.filter(F.col("source") == source)
-    return with_document(latest_files(chosen) if latest else chosen)
-
+# Columns an item builder gives besides the shared ones, in output order.
+ITEM_FIELDS = [
+    "product_url",
+    "lookup_id",
+    "product_category",
+    "item_name",
+    "image_url",
+    "original_price",
+    "original_ppu",
+    "sale_price",
+    "sale_ppu",
+    "unit_code",
+    "sale_requirement",
+    "gtin",
+    "fields_ok",
+    "regular_is_number",
+    "loyalty_value",
+    "price_raw",
+    "promotion_text",
+]
 
-def billa_items(pages: DataFrame, latest: bool = True) -> DataFrame:
-    """Candidate rows of Billa listing files, priced, before validation.
 
-    With ``latest`` only the last capture of each file counts; otherwise every
-    page row gives its candidates (as a stream of captures does).
-    """
-    files = _files(pages, C.BILLA, latest)
-    results = J.array(F.col("doc"), "$.results")
-    ok = J.is_object_text(F.col("body"), F.col("doc")) & results.isNotNull()
-    items = _explode_items(files, results, F.coalesce(ok, F.lit(False)))
-    it = F.col("item")
+def _billa_fields(it: Column) -> dict[str, Column]:
+    """Candidate columns of one Billa ``results[]`` item."""
 
     def get(path: str, type_: str = "variant") -> Column:
         return F.try_variant_get(it, path, type_)
@@ -93,37 +100,30 @@ def billa_items(pages: DataFrame, latest: bool = True) -> DataFrame:
         J.number(get("$.price.regular.perStandardizedQuantity")),
     )
     slug = get("$.slug", "string")
-    return items.select(
-        "source",
-        F.col("pos").alias("item_pos"),
-        "file_name",
-        "captured_at",
-        (F.col("pos") < 0).alias("bad_body"),
-        F.concat(F.lit(C.BILLA_PRODUCT_URL), slug).alias("product_url"),
-        slug.alias("lookup_id"),
-        category.alias("product_category"),
-        get("$.name", "string").alias("item_name"),
-        get("$.images[0]", "string").alias("image_url"),
-        original.alias("original_price"),
-        F.lit(None).cast("double").alias("original_ppu"),
-        F.when(loyalty.isNotNull(), loyalty / 100).otherwise(original).alias("sale_price"),
-        (ppu / 100).alias("sale_ppu"),
-        F.nullif(F.lower(get("$.price.baseUnitLong", "string")), F.lit("")).alias("unit_code"),
-        F.when(loyalty.isNotNull(), F.lit(C.BILLA_CARD)).alias("sale_requirement"),
-        F.lit(None).cast("string").alias("gtin"),
-        F.lit(True).alias("fields_ok"),
-        J.is_number(regular).alias("regular_is_number"),
-        loyalty.alias("loyalty_value"),
-    )
-
-
-def tesco_items(pages: DataFrame, latest: bool = True) -> DataFrame:
-    """Candidate rows of Tesco listing files, priced, before validation (see :func:`billa_items`)."""
-    files = _files(pages, C.TESCO, latest)
-    results = J.array(F.col("doc"), "$[0].data.category.results")
-    ok = J.is_array_text(F.col("body"), F.col("doc")) & results.isNotNull()
-    items = _explode_items(files, results, F.coalesce(ok, F.lit(False)))
-    node = F.try_variant_get(F.col("item"), "$.node", "variant")
+    return {
+        "product_url": F.concat(F.lit(C.BILLA_PRODUCT_URL), slug),
+        "lookup_id": slug,
+        "product_category": category,
+        "item_name": get("$.name", "string"),
+        "image_url": get("$.images[0]", "string"),
+        "original_price": original,
+        "original_ppu": F.lit(None).cast("double"),
+        "sale_price": F.when(loyalty.isNotNull(), loyalty / 100).otherwise(original),
+        "sale_ppu": ppu / 100,
+        "unit_code": F.nullif(F.lower(get("$.price.baseUnitLong", "string")), F.lit("")),
+        "sale_requirement": F.when(loyalty.isNotNull(), F.lit(C.BILLA_CARD)),
+        "gtin": F.lit(None).cast("string"),
+        "fields_ok": F.lit(True),
+        "regular_is_number": J.is_number(regular),
+        "loyalty_value": loyalty,
+        "price_raw": F.lit(None).cast("variant"),
+        "promotion_text": F.lit(None).cast("string"),
+    }
+
+
+def _tesco_fields(item: Column) -> dict[str, Column]:
+    """Candidate columns of one Tesco ``results[]`` element (its ``node``)."""
+    node = F.try_variant_get(item, "$.node", "variant")
 
     def get(path: str, type_: str = "variant") -> Column:
         return F.try_variant_get(node, path, type_)
@@ -149,37 +149,76 @@ def tesco_items(pages: DataFrame, latest: bool = True) -> DataFrame:
         & ((F.coalesce(F.size(promos), F.lit(0)) == 0) | desc.isNotNull())
     )
     tesco_id = get("$.id", "string")
+    return {
+        "product_url": F.concat(F.lit(C.TESCO_PRODUCT_URL), tesco_id),
+        "lookup_id": tesco_id,
+        "product_category": file_category(F.col("file_name")),
+        "item_name": get("$.title", "string"),
+        "image_url": get("$.defaultImageUrl", "string"),
+        "original_price": price,
+        "original_ppu": unit_price,
+        "sale_price": F.when(clubcard & ~was_price & promo_price.isNotNull(), promo_price).otherwise(price),
+        "sale_ppu": F.when(clubcard & token_value.isNotNull(), token_value).otherwise(unit_price),
+        "unit_code": F.try_variant_get(seller, "$.price.unitOfMeasure", "string"),
+        "sale_requirement": F.when(
+            F.try_variant_get(promo, "$.attributes[0]", "string") == C.CLUBCARD_ATTRIBUTE,
+            F.lit(C.TESCO_CARD),
+        ),
+        "gtin": get("$.gtin", "string"),
+        "fields_ok": fields_ok,
+        "regular_is_number": F.lit(None).cast("boolean"),
+        "loyalty_value": F.lit(None).cast("double"),
+        "price_raw": F.try_variant_get(seller, "$.price.price", "variant"),
+        "promotion_text": desc,
+    }
+
+
+def source_items(pages: DataFrame, sources: tuple[str, ...] = (C.TESCO, C.BILLA), latest: bool = True) -> DataFrame:
+    """Candidate rows of the chosen sources' listing files, priced, before validation.
+
+    With ``latest`` only the last capture of each file counts; otherwise every
+    page row gives its candidates (as a stream of captures does).
+
+    All sources go through one scan, one deduplication shuffle and one parse:
+    the result list and every column are picked per row by source (Billa
+    bodies are objects with ``results[]``, Tesco bodies arrays whose first
+    element holds ``data.category.results[]``).  Splitting by source with a
+    filter instead would let Catalyst push each filter into its own scan, so
+    the largest table would be read and shuffled once per source.
+    """
+    chosen = pages.filter(F.col("source").isin(*sources))
+    files = with_document(latest_files(chosen) if latest else chosen)
+    source, doc, body = F.col("source"), F.col("doc"), F.col("body")
+    results = F.when(
+        source == C.BILLA, F.when(J.is_object_text(body, doc), J.array(doc, "$.results"))
+    ).when(source == C.TESCO, F.when(J.is_array_text(body, doc), J.array(doc, "$[0].data.category.results")))
+    items = _explode_items(files, results, F.coalesce(results.isNotNull(), F.lit(False)))
+    billa = _billa_fields(F.col("item"))
+    tesco = _tesco_fields(F.col("item"))
+    fields = [
+        F.when(source == C.BILLA, billa[name]).when(source == C.TESCO, tesco[name]).alias(name)
+        for name in ITEM_FIELDS
+    ]
     return items.select(
         "source",
         F.col("pos").alias("item_pos"),
         "file_name",
         "captured_at",
         (F.col("pos") < 0).alias("bad_body"),
-        F.concat(F.lit(C.TESCO_PRODUCT_URL), tesco_id).alias("product_url"),
-        tesco_id.alias("lookup_id"),
-        file_category(F.col("file_name")).alias("product_category"),
-        get("$.title", "string").alias("item_name"),
-        get("$.defaultImageUrl", "string").alias("image_url"),
-        price.alias("original_price"),
-        unit_price.alias("original_ppu"),
-        F.when(clubcard & ~was_price & promo_price.isNotNull(), promo_price)
-        .otherwise(price)
-        .alias("sale_price"),
-        F.when(clubcard & token_value.isNotNull(), token_value).otherwise(unit_price).alias("sale_ppu"),
-        F.try_variant_get(seller, "$.price.unitOfMeasure", "string").alias("unit_code"),
-        F.when(
-            F.try_variant_get(promo, "$.attributes[0]", "string") == C.CLUBCARD_ATTRIBUTE,
-            F.lit(C.TESCO_CARD),
-        ).alias("sale_requirement"),
-        get("$.gtin", "string").alias("gtin"),
-        fields_ok.alias("fields_ok"),
-        F.lit(None).cast("boolean").alias("regular_is_number"),
-        F.lit(None).cast("double").alias("loyalty_value"),
-        F.try_variant_get(seller, "$.price.price", "variant").alias("price_raw"),
-        desc.alias("promotion_text"),
+        *fields,
     )
 
 
+def billa_items(pages: DataFrame, latest: bool = True) -> DataFrame:
+    """Candidate rows of Billa listing files, priced, before validation."""
+    return source_items(pages, (C.BILLA,), latest)
+
+
+def tesco_items(pages: DataFrame, latest: bool = True) -> DataFrame:
+    """Candidate rows of Tesco listing files, priced, before validation."""
+    return source_items(pages, (C.TESCO,), latest)
+
+
 def reject_reason(items: DataFrame) -> Column:
     """The first failed rule of a candidate, or null when it is valid."""
     c = F.col
@@ -208,15 +247,9 @@ def candidates(
     With ``latest`` only the last capture of each file counts; otherwise each
     page row is read on its own and ``captured_at`` is kept.
     """
-    parts = []
     extra = [] if latest else ["captured_at"]
-    for source in sources:
-        items = billa_items(pages, latest) if source == C.BILLA else tesco_items(pages, latest)
-        parts.append(classify(items).select(*PRODUCT_COLUMNS, *extra, "lookup_id", "reason"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    items = source_items(pages, sources, latest)
+    return classify(items).select(*PRODUCT_COLUMNS, *extra, "lookup_id", "reason")
 
 
 def validate_products(pages: DataFrame) -> DataFrame:
