@@ -98,3 +98,19 @@ def test_land_raw_pages(spark, sf):
     for k, row in got.items():
         assert row["file_name"] == f"{k[1]}_page_{k[2]}.json"
         assert row["body"] == latest[k]["body"]
+
+
+def test_build_catalog_writes_catalog_and_quarantine(spark, sf):
+    from aisle.plans import catalog_pipeline
+
+    out = tempfile.mkdtemp(prefix="aisle-catalog-") + "/catalog"
+    first = catalog_pipeline.build_catalog(spark, sf, out)
+    rows = {r["product_url"]: r.asDict(recursive=True) for r in first.collect()}
+    assert len(rows) == first.count() == listing_jobs.products_of(spark, sf).count()
+    quarantine = spark.read.parquet(f"{out}_rejects")
+    assert quarantine.count() == listing_jobs.listing_rejects(spark, sf).count()
+    assert all(r["price"] == (r["sale_price"] if r["sale_price"] is not None else r["original_price"]) for r in rows.values())
+    assert {r["enrich_status"] for r in rows.values()} <= {"ok", "no_key", "not_found", "error", "pending"}
+    # Rerunning into the same folder replaces it with the same rows.
+    again = {r["product_url"]: r.asDict(recursive=True) for r in catalog_pipeline.build_catalog(spark, sf, out).collect()}
+    assert again == rows
