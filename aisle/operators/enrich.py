@@ -169,7 +169,9 @@ def latest_state(state: DataFrame) -> DataFrame:
 
 def pending_products(keyed: DataFrame, state: DataFrame) -> DataFrame:
     """Products with an id that appears in no saved state record, of any batch or status."""
-    saved = state.select("product_id").filter(F.col("product_id").isNotNull())
+    # Distinct first: the map-side partial aggregation collapses a product saved
+    # in very many batches, so its copies never meet in one task.
+    saved = state.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     return keyed.filter(F.length("product_id") > 0).join(saved, "product_id", "left_anti")
 
 
