@@ -199,3 +199,77 @@ LEFT JOIN checkpoint k ON c.source = k.source
 LEFT JOIN saved s ON s.source = c.source AND s.position = c.position
 WHERE k.position IS NULL OR c.position >= k.position
 """
+
+# Reference SQL of trim_page_runs: per category, pages before the first page
+# that stops the run (unreadable, no envelope, no results), below the page
+# limit, and for Tesco no page after the one that reaches the total count.
+TRIM_PAGE_RUNS_SQL = r"""
+WITH latest AS (
+    SELECT source, category_key, page, file_name, body
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, file_name ORDER BY captured_at DESC) AS rn
+        FROM listing_pages
+    )
+    WHERE rn = 1
+), parsed AS (
+    SELECT *, coalesce(json_valid(body), false) AS ok FROM latest
+), flags AS (
+    SELECT
+        source, category_key, page, file_name,
+        CASE WHEN source = 'billa' THEN
+            NOT (ok AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+                 AND json_array_length(body, '$.results') > 0)
+        ELSE
+            NOT (ok AND json_type(body) = 'ARRAY' AND json_type(body, '$[0].data.category.results') = 'ARRAY'
+                 AND json_array_length(body, '$[0].data.category.results') > 0)
+        END AS stops,
+        CASE WHEN source = 'tesco' AND ok AND json_type(body) = 'ARRAY'
+                  AND coalesce(json_array_length(body, '$[0].data.category.results'), 0) > 0 THEN
+            coalesce(CASE WHEN json_type(body, '$[0].data.category.pageInformation.totalCount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                          THEN CAST(json_extract_string(body, '$[0].data.category.pageInformation.totalCount') AS DOUBLE) END, 0)
+            <= (page + 1) * coalesce(
+                nullif(
+                    CASE
+                        WHEN json_type(body, '$[0].data.category.pageInformation.count') IS NULL
+                            THEN json_array_length(body, '$[0].data.category.results')
+                        WHEN json_type(body, '$[0].data.category.pageInformation.count') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                            THEN CAST(json_extract_string(body, '$[0].data.category.pageInformation.count') AS DOUBLE)
+                    END,
+                    0),
+                1000)
+        ELSE false END AS reaches
+    FROM parsed
+), limits AS (
+    SELECT source, category_key,
+           least(coalesce(min(page) FILTER (WHERE stops), 2147483647),
+                 coalesce(min(page) FILTER (WHERE reaches) + 1, 2147483647)) AS stop
+    FROM flags
+    GROUP BY source, category_key
+)
+SELECT f.source, f.category_key, f.page, f.file_name
+FROM flags f JOIN limits l ON f.source = l.source AND f.category_key = l.category_key
+WHERE f.page < l.stop AND f.page <= 499
+"""
+
+# Reference SQL of land_raw_pages: the last capture of each page, named from
+# its sanitised category key and page, kept up to the end of its run.
+LAND_RAW_PAGES_SQL = rf"""
+WITH latest AS (
+    SELECT *
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, category_key, page ORDER BY captured_at DESC) AS rn
+        FROM listing_pages
+    )
+    WHERE rn = 1
+), kept AS ({TRIM_PAGE_RUNS_SQL})
+SELECT
+    l.source,
+    regexp_replace(l.category_key, '[^\p{{L}}\p{{Nd}}_-]', '', 'g') AS category_key,
+    l.page,
+    regexp_replace(l.category_key, '[^\p{{L}}\p{{Nd}}_-]', '', 'g') || '_page_' || CAST(l.page AS VARCHAR) || '.json'
+        AS file_name,
+    l.body,
+    l.captured_at
+FROM latest l
+SEMI JOIN kept k ON l.source = k.source AND l.category_key = k.category_key AND l.page = k.page
+"""

@@ -262,3 +262,56 @@ DETAIL_AVAILABILITY_SQL = _over_catalog(
     " NOT (coalesce(length(ingredients) > 0, false) OR has_allergy_kinds OR has_nutrition) AS no_details"
     " FROM catalog"
 )
+
+# Nutrition keys and present allergens of the stored records, in DuckDB SQL, for
+# the reference SQL of the facets: English nutrient keys get their Czech labels
+# and allergen kinds their Czech names, as the conformed catalog holds them.
+_NUTRITION_KEYS_SQL = r"""
+WITH objects AS (
+    SELECT json_extract(record, '$.nutrition') AS nutrition
+    FROM catalog_records
+    WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$.nutrition') = 'OBJECT'
+), entries AS (
+    SELECT nutrition, unnest(json_keys(nutrition)) AS k FROM objects
+)
+SELECT
+    CASE k
+        WHEN 'energy_kj' THEN 'Energetická hodnota kJ'
+        WHEN 'energy_kcal' THEN 'Energetická hodnota kcal'
+        WHEN 'fat' THEN 'Tuky'
+        WHEN 'saturates' THEN 'z toho nasycené mastné kyseliny'
+        WHEN 'carbohydrates' THEN 'Sacharidy'
+        WHEN 'sugars' THEN 'z toho cukry'
+        WHEN 'protein' THEN 'Bílkoviny'
+        WHEN 'salt' THEN 'Sůl'
+        WHEN 'fiber' THEN 'Vláknina'
+        WHEN 'per_serving' THEN 'Výživové údaje na'
+        ELSE k
+    END AS nutrient
+FROM entries
+WHERE json_type(nutrition, '$."' || k || '"') <> 'NULL'
+"""
+
+_PRESENT_ALLERGENS_SQL = r"""
+WITH chosen AS (
+    SELECT CASE WHEN coalesce(json_type(record, '$.allergies'), 'NULL') <> 'NULL'
+                THEN json_extract(record, '$.allergies') ELSE json_extract(record, '$.allergens') END AS a
+    FROM catalog_records
+    WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+), lists AS (
+    SELECT a AS items FROM chosen WHERE json_type(a) = 'ARRAY'
+    UNION ALL
+    SELECT json_extract(a, '$."' || k || '"') AS items
+    FROM (SELECT a, unnest(json_keys(a)) AS k FROM chosen WHERE json_type(a) = 'OBJECT')
+    WHERE json_type(a, '$."' || k || '"') = 'ARRAY' AND k NOT IN ('Neobsahuje', 'free_from')
+)
+SELECT unnest(json_extract_string(items, '$[*]')) AS allergen FROM lists
+"""
+
+# nutrient_facet: distinct nutrition keys without the basis key.
+NUTRIENT_FACET_SQL = (
+    f"SELECT DISTINCT nutrient FROM ({_NUTRITION_KEYS_SQL}) WHERE nutrient <> 'Výživové údaje na'"
+)
+
+# allergen_facet: distinct present allergens, null entries dropped.
+ALLERGEN_FACET_SQL = f"SELECT DISTINCT allergen FROM ({_PRESENT_ALLERGENS_SQL}) WHERE allergen IS NOT NULL"
