@@ -154,8 +154,9 @@ def _kind_name(k: Column) -> Column:
 
 def allergy_text(record: Column) -> Column:
     """The stored allergies JSON text: ``allergies`` when present, else ``allergens``."""
-    raw = F.from_json(record, "struct<allergies:string, allergens:string>")
-    return F.coalesce(raw["allergies"], raw["allergens"])
+    # get_json_object gives a nested value's JSON text with its keys in written
+    # order, and unlike from_json it is compiled with the rest of the projection.
+    return F.coalesce(F.get_json_object(record, "$.allergies"), F.get_json_object(record, "$.allergens"))
 
 
 def allergy_entries(text: Column) -> Column:
@@ -203,10 +204,13 @@ def conform_catalog(records: DataFrame) -> DataFrame:
     ``original_price``; names, categories and images take the first non-empty
     of their alternative field names; other fields are copied.
 
-    Two projections: the first reads every field out of the variant once, the
-    second derives the typed columns from those plain columns.  Each derived
-    value refers to its inputs several times, so Catalyst keeps the steps
-    apart instead of repeating the variant reads in every reference.
+    Three projections: the first reads every field out of the variant once
+    and is compiled by whole-stage code generation; the second builds the
+    nutrition and allergy entry lists, whose lambdas run interpreted (a
+    projection with a higher-order function is never compiled, so they are
+    kept apart from the plain reads); the third derives the typed columns.
+    Each step refers to its inputs more than once, so Catalyst keeps the
+    steps apart instead of repeating the variant reads in every reference.
     """
     doc = F.col("doc")
     fields = {
@@ -231,9 +235,12 @@ def conform_catalog(records: DataFrame) -> DataFrame:
         *[J.get(doc, f"$.{n}", "double").alias(n) for n in numbers],
         *[J.get(doc, f"$.{n}", "string").alias(n) for n in texts],
         raw_nutrition.alias("_nutrition"),
-        nutrition_entries(raw_nutrition).alias("_nutrition_entries"),
         allergy_text(F.col("record")).alias("_allergies"),
-    ).withColumn("_allergy_entries", allergy_entries(F.col("_allergies")))
+    ).select(
+        "*",
+        nutrition_entries(F.col("_nutrition")).alias("_nutrition_entries"),
+        allergy_entries(F.col("_allergies")).alias("_allergy_entries"),
+    )
 
     def first_text(*names: str) -> Column:
         return first_nonempty(*[J.text(F.col(n)) for n in names])
