@@ -133,14 +133,35 @@ def _name_in(names: tuple[str, ...]):
     return lambda e: e["name"].isin(*names)
 
 
-def billa_nutrient_entries(doc: Column) -> Column:
-    """Readable ``(name, value)`` nutrient entries of a Billa detail body, stripped.
+def billa_body_parts(doc: Column) -> dict[str, Column]:
+    """The plain reads of a Billa detail body, by name.
+
+    None of them holds a lambda, so a projection of only these is compiled by
+    whole-stage code generation; the list work that follows reads them as
+    columns.
+    """
+    food = F.try_variant_get(doc, "$.additionalInformation[0].foodInformation", "variant")
+    nutrition = F.try_variant_get(food, "$.calculatedNutrition", "variant")
+    first_info = F.try_variant_get(doc, "$.additionalInformation[0]", "variant")
+    return {
+        "_info": J.array(doc, "$.additionalInformation"),
+        "_info_missing": F.try_variant_get(doc, "$.additionalInformation", "variant").isNull(),
+        "_first_not_object": first_info.isNotNull() & ~J.jtype(first_info).startswith("OBJECT"),
+        "_header": F.coalesce(
+            F.try_variant_get(nutrition, "$.headers.per100Header", "string"), F.lit(C.BILLA_DEFAULT_BASIS)
+        ),
+        "_data": F.coalesce(J.array(nutrition, "$.data"), F.array().cast("array<variant>")),
+        "_top": F.coalesce(J.array(doc, "$.allergens"), F.array().cast("array<variant>")),
+        "_ingredients_text": F.coalesce(F.try_variant_get(food, "$.ingredientsText", "string"), F.lit("")),
+    }
+
+
+def nutrient_entries(data: Column) -> Column:
+    """Readable ``(name, value)`` entries of a Billa nutrient list, stripped.
 
     A value is readable when it is a plain decimal with a dot and its name is
     not empty.
     """
-    food = F.try_variant_get(doc, "$.additionalInformation[0].foodInformation", "variant")
-    data = F.coalesce(J.array(food, "$.calculatedNutrition.data"), F.array().cast("array<variant>"))
     entries = F.transform(
         data,
         lambda e: F.struct(
@@ -151,46 +172,37 @@ def billa_nutrient_entries(doc: Column) -> Column:
     return F.filter(entries, lambda e: e["value"].rlike(PLAIN_DECIMAL) & (F.length(e["name"]) > 0))
 
 
-def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
-    """Nutrition map, allergens, ingredients and status of one Billa detail body.
+def billa_nutrient_entries(doc: Column) -> Column:
+    """Readable nutrient entries of a Billa detail body (see :func:`nutrient_entries`)."""
+    return nutrient_entries(billa_body_parts(doc)["_data"])
 
-    Returns a struct.  A numeric or null nutrient value, a non-string name, or
-    an empty ``additionalInformation`` list makes the record an error.
-    ``readable`` is the column of :func:`billa_nutrient_entries` when the
-    caller has computed it in an earlier projection: every nutrient looks it
-    up, and a list built inside the expression would be rebuilt each time.
-    """
-    info = J.array(doc, "$.additionalInformation")
-    info_missing = F.try_variant_get(doc, "$.additionalInformation", "variant").isNull()
-    food = F.try_variant_get(doc, "$.additionalInformation[0].foodInformation", "variant")
-    nutrition = F.try_variant_get(food, "$.calculatedNutrition", "variant")
-    header = F.coalesce(
-        F.try_variant_get(nutrition, "$.headers.per100Header", "string"), F.lit(C.BILLA_DEFAULT_BASIS)
-    )
-    basis = strip(F.replace(header, F.lit("na "), F.lit("")))
-    data = F.coalesce(J.array(nutrition, "$.data"), F.array().cast("array<variant>"))
 
-    def field(e: Column, name: str) -> Column:
-        return F.try_variant_get(e, f"$.{name}", "variant")
+def billa_facts_of(parts: dict[str, Column], readable: Column) -> Column:
+    """Nutrition map, allergens, ingredients and status from the parts of a Billa body.
+
+    ``parts`` are the columns of :func:`billa_body_parts` and ``readable``
+    those of :func:`nutrient_entries`; every nutrient label looks the entry
+    list up, so it should come from an earlier projection.  A numeric or null
+    nutrient value, a non-string name, or an empty ``additionalInformation``
+    list makes the record an error.
+    """
+    info, data = parts["_info"], parts["_data"]
+    basis = strip(F.replace(parts["_header"], F.lit("na "), F.lit("")))
 
     def wrong_type(e: Column, name: str) -> Column:
-        v = field(e, name)
+        v = F.try_variant_get(e, f"$.{name}", "variant")
         return v.isNotNull() & ~J.is_string(v)
 
     bad_entry = F.exists(data, lambda e: wrong_type(e, "name") | wrong_type(e, "valuePer100"))
-    if readable is None:
-        readable = billa_nutrient_entries(doc)
     pairs = [(C.BASIS_KEY, basis)]
     for names, label, style, unit in C.BILLA_NUTRIENTS:
         last = F.get(F.reverse(F.filter(readable, _name_in(names))), 0)
         pairs.append((label, _formatted(last["value"].cast("double"), style, unit)))
-    first_info = F.try_variant_get(doc, "$.additionalInformation[0]", "variant")
     error = (
-        (~info_missing & F.coalesce(F.size(info) == 0, F.lit(True)))
-        | (first_info.isNotNull() & ~J.jtype(first_info).startswith("OBJECT"))
+        (~parts["_info_missing"] & F.coalesce(F.size(info) == 0, F.lit(True)))
+        | parts["_first_not_object"]
         | F.coalesce(bad_entry, F.lit(False))
     )
-    top = F.coalesce(J.array(doc, "$.allergens"), F.array().cast("array<variant>"))
     nested = F.flatten(
         F.transform(
             F.coalesce(info, F.array().cast("array<variant>")),
@@ -200,7 +212,7 @@ def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
         )
     )
     raw = F.concat(
-        F.transform(top, lambda a: F.try_variant_get(a, "$", "string")),
+        F.transform(parts["_top"], lambda a: F.try_variant_get(a, "$", "string")),
         F.transform(nested, lambda a: F.try_variant_get(a, "$.value1", "string")),
     )
     allergens = F.array_sort(
@@ -208,8 +220,7 @@ def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
             F.transform(F.filter(raw, lambda a: F.length(a) > 0), lambda a: capitalise(strip(a)))
         )
     )
-    ingredients_text = F.coalesce(F.try_variant_get(food, "$.ingredientsText", "string"), F.lit(""))
-    ingredients = strip(F.regexp_replace(ingredients_text, "<strong>|</strong>", ""))
+    ingredients = strip(F.regexp_replace(parts["_ingredients_text"], "<strong>|</strong>", ""))
     return F.struct(
         F.when(error, empty_nutrition()).otherwise(_map_without_nulls(pairs)).alias("nutrition"),
         allergens.alias("allergens"),
@@ -218,6 +229,16 @@ def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
     )
 
 
+def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
+    """Nutrition map, allergens, ingredients and status of one Billa detail body, as a struct.
+
+    For many rows prefer :func:`billa_facts`, which computes the parts and the
+    entry list in projections of their own.
+    """
+    parts = billa_body_parts(doc)
+    return billa_facts_of(parts, readable if readable is not None else nutrient_entries(parts["_data"]))
+
+
 def _nutriments(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.product.nutriments", "map<string,variant>")
 
@@ -296,8 +317,12 @@ def _tag_list(tags: Column) -> Column:
 def billa_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
     """Billa detail facts per lookup key, for parsable successful responses."""
     bodies = final_bodies(responses, resolved, C.BILLA).filter(F.col("doc").isNotNull())
-    with_entries = bodies.select("lookup_key", "doc", billa_nutrient_entries(F.col("doc")).alias("_readable"))
-    facts = billa_detail_facts(F.col("doc"), F.col("_readable"))
+    # Plain reads (compiled), then the entry list, then the facts: each step
+    # reads the previous one's columns more than once, so they stay apart.
+    parts = billa_body_parts(F.col("doc"))
+    read = bodies.select("lookup_key", *[c.alias(name) for name, c in parts.items()])
+    with_entries = read.select("*", nutrient_entries(F.col("_data")).alias("_readable"))
+    facts = billa_facts_of({name: F.col(name) for name in parts}, F.col("_readable"))
     return with_entries.select("lookup_key", facts.alias("f")).select("lookup_key", "f.*")
 
 
