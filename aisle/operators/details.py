@@ -58,13 +58,18 @@ def resolve_attempts(responses: DataFrame) -> DataFrame:
         F.min_by("code", final_order).alias("final_code"),
         F.min_by("response_id", final_order).alias("final_response_id"),
         F.count(F.when(F.col("code") == _RETRY, 1)).alias("retries"),
+        F.max(F.when(F.col("code") == _RETRY, F.col("attempt"))).alias("last_retry"),
     )
-    # Attempts so far for keys that reached a final attempt.  Keys that never
-    # did are left out before the join, so an endlessly retried key does not
-    # take part in it.
-    finals = per_key.filter(F.col("final_attempt").isNotNull()).select(*keys, "final_attempt")
+    # Every attempt before the first final one is a retry, so when no retry
+    # comes after it the attempts so far are the retries plus the final one.
+    # Only keys retried again after finishing (rare) count their earlier
+    # attempts through a join; a key retried endlessly, or retried and then
+    # finished, never takes part in it.
+    later_retries = per_key.filter(
+        F.col("final_attempt").isNotNull() & (F.col("last_retry") > F.col("final_attempt"))
+    ).select(*keys, "final_attempt")
     so_far = (
-        per_attempt.join(finals, keys)
+        per_attempt.join(later_retries, keys)
         .filter(F.col("attempt") <= F.col("final_attempt"))
         .groupBy(*keys)
         .agg(F.count("*").alias("so_far"))
@@ -79,7 +84,7 @@ def resolve_attempts(responses: DataFrame) -> DataFrame:
         *keys,
         outcome.alias("outcome"),
         F.col("final_response_id").alias("response_id"),
-        F.when(has_final, F.col("so_far"))
+        F.when(has_final, F.coalesce(F.col("so_far"), F.col("retries") + 1))
         .otherwise(F.least(k, F.lit(C.MAX_ATTEMPTS)))
         .cast("int")
         .alias("attempts"),
