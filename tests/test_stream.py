@@ -1,7 +1,7 @@
 """Streaming ingestion: restarts give the same table as one run, and the first arrival wins.
 
-The listing pages are landed as files in capture order, four groups of
-capture times, one file per group; equal capture times stay in one file.
+The listing pages are landed in capture order, four groups of capture times;
+equal capture times stay in one group.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ FIELDS = ["product_category", "item_name", "image_url", "original_price", "sale_
           "unit_code", "sale_requirement", "gtin", "file_name", "item_pos"]
 
 
-def _land(spark, sf, landing, groups):
+def _land(spark, sf, landing, group):
     pages = spark.read.parquet(f"{sf}/listing_pages.parquet").select(*PAGE_SCHEMA.fieldNames())
-    for lo, hi in groups:
-        chunk = pages.filter((F.col("captured_at") >= F.lit(lo)) & (F.col("captured_at") <= F.lit(hi)))
-        chunk.coalesce(1).write.mode("append").parquet(landing)
+    lo, hi = group
+    chunk = pages.filter((F.col("captured_at") >= F.lit(lo)) & (F.col("captured_at") <= F.lit(hi)))
+    chunk.write.mode("append").parquet(landing)
 
 
 def _groups(spark, sf, n=4):
@@ -38,17 +38,18 @@ def test_restart_matches_one_run_and_first_arrival_wins(spark, sf):
     groups = _groups(spark, sf)
     root = tempfile.mkdtemp(prefix="aisle-stream-")
 
-    _land(spark, sf, f"{root}/once/landing", groups)
-    ingest_listings(spark, f"{root}/once/landing", f"{root}/once/out", f"{root}/once/ckpt", max_files_per_trigger=1)
+    # One run over everything landed.
+    for group in groups:
+        _land(spark, sf, f"{root}/once/landing", group)
+    ingest_listings(spark, f"{root}/once/landing", f"{root}/once/out", f"{root}/once/ckpt")
     once = _table(read_products(spark, f"{root}/once/out"))
 
-    half = len(groups) // 2
-    _land(spark, sf, f"{root}/twice/landing", groups[:half])
-    ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt", max_files_per_trigger=1)
-    _land(spark, sf, f"{root}/twice/landing", groups[half:])
-    ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt", max_files_per_trigger=1)
+    # A run after each landed group, restarting from the checkpoint each time.
+    for group in groups:
+        _land(spark, sf, f"{root}/twice/landing", group)
+        ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt")
     # A run with nothing new changes nothing.
-    ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt", max_files_per_trigger=1)
+    ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt")
     twice_df = read_products(spark, f"{root}/twice/out")
     twice = _table(twice_df)
 
