@@ -117,11 +117,16 @@ def _formatted(value: Column, style: str, unit: str) -> Column:
 
 
 def _map_without_nulls(pairs: list[tuple[str, Column]]) -> Column:
-    """A map of the given label/value pairs, leaving out null values."""
-    args = []
-    for label, value in pairs:
-        args += [F.lit(label), value]
-    return F.map_filter(F.create_map(*args), lambda k, v: v.isNotNull())
+    """A map of the given label/value pairs in order, leaving out null values.
+
+    Each pair is a one-entry map, or an empty one when the value is null, and
+    the maps are concatenated; unlike a lambda filter (``map_filter`` or
+    ``array_compact``) this is compiled with the rest of the projection.
+    Labels are distinct, so no key repeats.
+    """
+    none = F.create_map().cast("map<string,string>")
+    parts = [F.when(value.isNotNull(), F.create_map(F.lit(label), value)).otherwise(none) for label, value in pairs]
+    return F.map_concat(*parts)
 
 
 def empty_nutrition() -> Column:
@@ -248,8 +253,13 @@ def _nutriments(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.product.nutriments", "map<string,variant>")
 
 
-def off_detail_facts(doc: Column) -> Column:
-    """Nutrition map, allergen lists, ingredients and status of one barcode-database body."""
+def off_body_parts(doc: Column) -> dict[str, Column]:
+    """Nutrition map, ingredients, status and raw allergen fields of a barcode-database body.
+
+    No lambdas: a projection of these is compiled by whole-stage code
+    generation.  The allergen lists are built from the raw fields by
+    :func:`off_allergen_lists`.
+    """
     product = F.try_variant_get(doc, "$.product", "variant")
     nut = _nutriments(doc)
 
@@ -277,13 +287,34 @@ def off_detail_facts(doc: Column) -> Column:
     empty = F.coalesce(F.size(nut) == 0, F.lit(True))
     nutrition = F.when(error, empty_nutrition()).when(empty, empty_nutrition()).otherwise(_map_without_nulls(pairs))
 
-    contains_tags = _tag_list(F.try_variant_get(product, "$.allergens_tags", "array<string>"))
-    free_text = F.try_variant_get(product, "$.allergens", "string")
-    parts = F.transform(F.split(F.translate(F.coalesce(free_text, F.lit("")), ",", ";"), ";"), strip)
-    parts = F.filter(parts, lambda p: F.length(p) > 0)
+    texts = [F.try_variant_get(product, f"$.{f}", "string") for f in C.OFF_INGREDIENT_FIELDS]
+    chosen = F.coalesce(*[F.when(F.length(t) > 0, t) for t in texts])
+    cleaned = strip(F.regexp_replace(chosen, "<strong>|</strong>|<b>|</b>", ""))
+    return {
+        "nutrition": nutrition,
+        "ingredients": F.nullif(cleaned, F.lit("")),
+        "status": F.when(error, F.lit("error")).otherwise(F.lit("ok")),
+        "found": F.coalesce(F.try_variant_get(doc, "$.status", "int") == 1, F.lit(False)),
+        "_allergens_tags": F.try_variant_get(product, "$.allergens_tags", "array<string>"),
+        "_allergens_text": F.try_variant_get(product, "$.allergens", "string"),
+        "_traces_tags": F.try_variant_get(product, "$.traces_tags", "array<string>"),
+    }
+
+
+def off_allergen_lists(parts: dict[str, Column]) -> dict[str, Column]:
+    """Sorted, distinct contains and may-contain lists from the raw allergen fields.
+
+    Contains comes from the allergen tags, or from the free-text allergen
+    string when the tags give nothing.
+    """
+    contains_tags = _tag_list(parts["_allergens_tags"])
+    pieces = F.transform(
+        F.split(F.translate(F.coalesce(parts["_allergens_text"], F.lit("")), ",", ";"), ";"), strip
+    )
+    pieces = F.filter(pieces, lambda p: F.length(p) > 0)
     from_text = F.filter(
         F.transform(
-            parts,
+            pieces,
             lambda p: F.when(
                 p.contains(":"), capitalise(strip(F.regexp_extract(p, r"^[^:]*:([\s\S]*)$", 1)))
             ).otherwise(capitalise(p)),
@@ -291,19 +322,25 @@ def off_detail_facts(doc: Column) -> Column:
         lambda a: F.length(a) > 0,
     )
     contains = F.when(F.size(contains_tags) > 0, contains_tags).otherwise(from_text)
-    may_contain = _tag_list(F.try_variant_get(product, "$.traces_tags", "array<string>"))
+    may_contain = _tag_list(parts["_traces_tags"])
+    return {
+        "contains": F.array_sort(F.array_distinct(contains)),
+        "may_contain": F.array_sort(F.array_distinct(may_contain)),
+    }
 
-    texts = [F.try_variant_get(product, f"$.{f}", "string") for f in C.OFF_INGREDIENT_FIELDS]
-    chosen = F.coalesce(*[F.when(F.length(t) > 0, t) for t in texts])
-    cleaned = strip(F.regexp_replace(chosen, "<strong>|</strong>|<b>|</b>", ""))
-    return F.struct(
-        nutrition.alias("nutrition"),
-        F.array_sort(F.array_distinct(contains)).alias("contains"),
-        F.array_sort(F.array_distinct(may_contain)).alias("may_contain"),
-        F.nullif(cleaned, F.lit("")).alias("ingredients"),
-        F.when(error, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
-        F.coalesce(F.try_variant_get(doc, "$.status", "int") == 1, F.lit(False)).alias("found"),
-    )
+
+OFF_FACT_COLUMNS = ("nutrition", "contains", "may_contain", "ingredients", "status", "found")
+
+
+def off_detail_facts(doc: Column) -> Column:
+    """Nutrition map, allergen lists, ingredients and status of one barcode-database body, as a struct.
+
+    For many rows prefer :func:`off_facts`, which keeps the compiled reads
+    and the list work in projections of their own.
+    """
+    parts = off_body_parts(doc)
+    facts = {**parts, **off_allergen_lists(parts)}
+    return F.struct(*[facts[name].alias(name) for name in OFF_FACT_COLUMNS])
 
 
 def _tag_list(tags: Column) -> Column:
@@ -334,7 +371,13 @@ def billa_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
 def off_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
     """Barcode-database facts per lookup key, for parsable successful responses."""
     bodies = final_bodies(responses, resolved, C.OFF).filter(F.col("doc").isNotNull())
-    return bodies.select("lookup_key", off_detail_facts(F.col("doc")).alias("f")).select("lookup_key", "f.*")
+    parts = off_body_parts(F.col("doc"))
+    # Compiled reads, then the list work: passing the reads through with "*"
+    # refers to them twice, so Catalyst keeps the two projections apart.
+    read = bodies.select("lookup_key", *[c.alias(name) for name, c in parts.items()])
+    lists = off_allergen_lists({name: F.col(name) for name in parts})
+    with_lists = read.select("*", *[c.alias(name) for name, c in lists.items()])
+    return with_lists.select("lookup_key", *OFF_FACT_COLUMNS)
 
 
 def billa_nutrition(responses: DataFrame) -> DataFrame:
