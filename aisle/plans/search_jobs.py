@@ -315,3 +315,17 @@ NUTRIENT_FACET_SQL = (
 
 # allergen_facet: distinct present allergens, null entries dropped.
 ALLERGEN_FACET_SQL = f"SELECT DISTINCT allergen FROM ({_PRESENT_ALLERGENS_SQL}) WHERE allergen IS NOT NULL"
+
+# offer_summary: effective and former price with two-decimal labels, the name
+# or 'Unnamed', and the card badge.  Prices hold at most two decimals, so the
+# labels never meet a rounding tie.
+OFFER_SUMMARY_SQL = _over_catalog(
+    "SELECT record_id, coalesce(item_name, 'Unnamed') AS name, effective,"
+    " CASE WHEN effective IS NULL THEN '—' ELSE printf('%.2f', effective) || ' Kč' END AS effective_label,"
+    " former,"
+    " CASE WHEN former IS NULL THEN '—' ELSE printf('%.2f', former) || ' Kč' END AS former_label,"
+    " sale_requirement AS badge"
+    " FROM (SELECT *, coalesce(sale_price, price) AS effective,"
+    " CASE WHEN original_price IS NOT NULL AND original_price IS DISTINCT FROM coalesce(sale_price, price)"
+    " THEN original_price END AS former FROM catalog)"
+)
