@@ -329,3 +329,7 @@ OFFER_SUMMARY_SQL = _over_catalog(
     " CASE WHEN original_price IS NOT NULL AND original_price IS DISTINCT FROM coalesce(sale_price, price)"
     " THEN original_price END AS former FROM catalog)"
 )
+
+# fold_text: lower case with accents removed.  DuckDB's strip_accents drops the
+# same combining marks as NFD folding for the letters of product names.
+FOLD_TEXT_SQL = _over_catalog("SELECT record_id, strip_accents(lower(item_name)) AS folded_name FROM catalog")
