@@ -93,7 +93,7 @@ def _places(docs: DataFrame, window: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("row_key").to_numpy()
-            for start, texts in chunks(batch.column("text").to_pylist()):
+            for start, texts in chunks(t.as_py() for t in batch.column("text")):
                 p = _passages(WordChunk(texts), window)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -119,7 +119,7 @@ def _compared_windows(contested: DataFrame, window: int) -> DataFrame:
             lists = batch.column("at")
             offsets = np.asarray(lists.offsets)
             at = lists.values
-            for start, texts in chunks(batch.column("text").to_pylist()):
+            for start, texts in chunks(t.as_py() for t in batch.column("text")):
                 chunk = WordChunk(texts)
                 hashes = RunHashes(chunk.hashes)
                 rows = slice(offsets[start], offsets[start + len(texts)])

@@ -8,11 +8,11 @@ over the word hashes hash any run of words in constant time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -81,7 +81,7 @@ class WordChunk:
         self.text_starts = np.searchsorted(self.byte_starts, offsets)
 
 
-def chunks(texts: list[str | None], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: Iterable[str | None], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 in order, grouped up to ``chunk_bytes``, each group with its first index.
 
     A longer text is a group of its own; a missing text counts as empty.
