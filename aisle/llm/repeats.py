@@ -148,10 +148,10 @@ def _compared_windows(contested: DataFrame, window: int) -> DataFrame:
     return contested.mapInArrow(compared, "row_key long, phrase long, before int, passage long, single boolean")
 
 
-def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
-    """Confirmed passages of ``docs(row_key, text)``: ``(row_key, phrase, before, words, passage)``.
+def repeated_passages(docs: DataFrame, window: int, shards: int) -> DataFrame:
+    """Confirmed passages of ``docs(row_key, text)``: ``(shard, phrase, before, words, passage)``.
 
-    ``passage`` is the hash of ``words`` words, of which the phrase has
+    A shard holds the texts whose keys have the same remainder.  ``passage`` is the hash of ``words`` words, of which the phrase has
     ``before`` ahead of it.  All their windows occur more than once.
     """
     places = saved(_places(docs, window), "repeats-places")
@@ -163,8 +163,13 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
         ),
         "repeats-passages",
     )
-    whole = places.join(passages.filter("places > 1").select("phrase", "passage"), ["phrase", "passage"]).select(
-        "row_key", "phrase", "before", (F.col("windows") + (window - 1)).alias("words"), "passage"
+    shard = F.pmod("row_key", F.lit(shards)).alias("shard")
+    # A passage that fills a text or a shard is needed there once: the join sees no copies.
+    needed = places.select(
+        shard, "phrase", "before", (F.col("windows") + (window - 1)).alias("words"), "passage"
+    ).distinct()
+    whole = needed.join(passages.filter("places > 1").select("phrase", "passage"), ["phrase", "passage"]).select(
+        "shard", "phrase", "before", "words", "passage"
     )
     varied = saved(passages.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1").select("phrase"), "repeats-varied")
     contested = (
@@ -178,9 +183,8 @@ def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
         .filter("n > 1 and single").select("phrase", "passage"),
         "repeats-shared",
     )
-    single = windows.filter("single").join(shared, ["phrase", "passage"]).select(
-        "row_key", "phrase", "before", F.lit(window).alias("words"), "passage"
-    )
+    needed = windows.filter("single").select(shard, "phrase", "before", F.lit(window).alias("words"), "passage").distinct()
+    single = needed.join(shared, ["phrase", "passage"]).select("shard", "phrase", "before", "words", "passage")
     return whole.union(single)
 
 
@@ -240,10 +244,10 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
         raise ValueError(f"window_words must be at least {PHRASE_WORDS}")
     spark = docs.sparkSession
     key = row_key(id_col, text_col)
-    found = repeated_passages(docs.select(key.alias("row_key"), F.col(text_col).cast("string").alias("text")), window_words)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = max(size // SHARD_BYTES + 1, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    passages = found.withColumn("row_key", F.pmod("row_key", F.lit(shards))).distinct()
+    texts = docs.select(key.alias("row_key"), F.col(text_col).cast("string").alias("text"))
+    passages = repeated_passages(texts, window_words, shards)
     rows = without(docs, ["n_words", "n_removed"])
     schema = T.StructType([*rows.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     place = rows.columns.index(text_col)
@@ -272,7 +276,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
         return texts.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(n_removed))
 
     keyed = rows.withColumn(KEY, F.pmod(key, F.lit(shards)))
-    return keyed.groupBy(KEY).cogroup(passages.groupBy("row_key")).applyInArrow(cleaned, schema)
+    return keyed.groupBy(KEY).cogroup(passages.groupBy("shard")).applyInArrow(cleaned, schema)
 
 
 def repeated_passages_removed(spark, base_dir: str) -> DataFrame:
