@@ -15,6 +15,8 @@ repeated rows are packed each; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,17 +39,20 @@ SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join characters across white space.
+    """Token ids of texts, for tokenizers that ignore case and white space and mark the ends of words.
 
     The ids of words seen before are kept, up to a bounded number of words.
+    New words that consist of letters are tokenized together, as one text.
     """
 
-    max_words = 300_000
+    max_words = 1_000_000
     max_word_bytes = 64
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -56,16 +61,62 @@ class WordTokenizer:
         known = self._ids
         if len(known) > self.max_words:
             known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        extra = {}
-        if new:
-            found = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                ids = np.array(encoding.ids, dtype="<u4").tobytes()
-                (known if len(word) <= self.max_word_bytes else extra)[word] = ids
-        if extra:
-            return b"".join([extra[w] if w in extra else known[w] for w in words])
-        return b"".join([known[w] for w in words])
+        ids = [*map(known.get, words)]
+        if None in ids:
+            found = self._learned({w for w, i in zip(words, ids) if i is None})
+            known.update((w, i) for w, i in found.items() if len(w) <= self.max_word_bytes)
+            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
+        return b"".join(ids)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def _learned(self, new: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words, most of them put together from a run of letters and the signs after it."""
+        found: dict[bytes, bytes] = {}
+        parts: list[tuple[bytes, bytes, str]] = []
+        letters: dict[bytes, bytes | None] = {}
+        signs: dict[str, bytes] = {"": b""}
+        for word in new:
+            text = word.decode("utf-8")
+            stem = text.rstrip(string.punctuation)
+            plain = _plain(stem)
+            if plain is None:
+                found[word] = self._whole(text)
+                continue
+            key = plain.encode("utf-8")
+            letters[key] = self._ids.get(key)
+            parts.append((word, key, text[len(stem) :]))
+        unknown = [key for key, ids in letters.items() if ids is None]
+        ids = np.frombuffer(self._whole(b" ".join(unknown).decode("utf-8")), dtype="<u4")
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        data = ids.tobytes()
+        start = 0
+        for key, end in zip(unknown, (4 * ends).tolist(), strict=True):
+            letters[key] = data[start:end]
+            if len(key) <= self.max_word_bytes:
+                self._ids[key] = letters[key]
+            start = end
+        for word, key, after in parts:
+            if after not in signs:
+                signs[after] = self._ids.get(after.encode()) or self._whole(after)
+                if len(after) <= self.max_word_bytes:
+                    self._ids[after.encode()] = signs[after]
+            found[word] = letters[key] + signs[after]
+        return found
+
+
+def _plain(text: str) -> str | None:
+    """``text`` in lower case if it is a run of letters that normalisation leaves alone."""
+    if not text.isalpha():
+        return None
+    lower = text.lower()
+    if text.isascii():
+        return lower
+    # A capital sigma turns into either of two letters, and some letters into one with a mark of its own.
+    steady = "\u03a3" not in text and lower.isalpha() and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower)
+    return lower if steady else None
 
 
 @lru_cache(maxsize=2)
