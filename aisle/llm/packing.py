@@ -32,7 +32,7 @@ from aisle.llm.tables import saved
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Tokens that one task of the final merge takes on.
-MERGE_TOKENS = 16 << 20
+MERGE_TOKENS = 1 << 20
 _BATCH_TOKENS = 1 << 20
 
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, complete boolean"
