@@ -29,6 +29,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -187,8 +188,8 @@ def sample(
     rows: DataFrame, path: str, key_cols: list[str], k: int = 3, sharpness: float = 1.0, text_col: str = "text"
 ) -> DataFrame:
     """Key columns, ``sample`` from 1, ``ids``, ``log_probability`` and ``inclusion`` of each segmentation."""
-    schema = rows.select(*key_cols).schema.add("sample", "int").add("ids", "array<int>")
-    schema = schema.add("log_probability", "double").add("inclusion", "double")
+    schema = rows.select(*key_cols).schema.add("sample", T.IntegerType()).add("ids", T.ArrayType(T.IntegerType()))
+    schema = schema.add("log_probability", T.DoubleType()).add("inclusion", T.DoubleType())
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path, sharpness)
