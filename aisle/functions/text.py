@@ -20,15 +20,16 @@ _STRIP_PATTERN = rf"(?U)^{WS_CLASS}+|{WS_CLASS}+$"
 # Combining diacritical marks removed by search folding.
 MARKS_FIRST, MARKS_LAST = 0x0300, 0x036F
 
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+
 
 @functools.lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Translate table for NFD + mark removal, derived from ``unicodedata``.
 
     A character maps to the single character left after decomposing it and
-    dropping U+0300..U+036F; marks themselves map to nothing.  Characters whose
-    decomposition leaves several characters (Hangul syllables, a few letters
-    with marks outside that block) are left as they are.
+    dropping U+0300..U+036F; marks themselves map to nothing.  Characters that
+    leave several are for :func:`_spelled_out`.
     """
     src, dst, drop = [], [], []
     for cp in range(0x80, 0x30000):
@@ -50,10 +51,52 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src) + "".join(drop), "".join(dst)
 
 
+@functools.lru_cache(maxsize=1)
+def _long_decompositions() -> dict[str, str]:
+    """Characters other than Hangul syllables that decompose into several, without the marks."""
+    found = {}
+    for cp in (*range(0x80, HANGUL_FIRST), *range(HANGUL_LAST + 1, 0x30000)):
+        if not 0xD800 <= cp <= 0xDFFF:
+            folded = fold_python(chr(cp)) if chr(cp).lower() == chr(cp) else ""
+            if len(folded) > 1:
+                found[chr(cp)] = folded
+    return found
+
+
+def _character(code: Column) -> Column:
+    """The character of a code point below U+10000."""
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+
+def _spelled_out(col: Column) -> Column:
+    """Characters whose decomposition has several characters replaced by it.
+
+    They are voiced kana, Hangul syllables, which are counted from three lists
+    of letters, and some letters of Indic and other scripts.
+    """
+    table = _long_decompositions()
+    known = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
+
+    def letters(c: Column) -> Column:
+        place = F.ascii(c) - HANGUL_FIRST
+        last = place % 28
+        return F.concat(
+            _character(0x1100 + F.floor(place / 588)),
+            _character(0x1161 + F.floor(place % 588 / 28)),
+            F.when(last > 0, _character(0x11A7 + last)).otherwise(""),
+        )
+
+    hangul = f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]"
+    spelled = F.transform(
+        F.split(col, ""), lambda c: F.when(c.rlike(hangul), letters(c)).otherwise(F.coalesce(F.try_element_at(known, c), c))
+    )
+    return F.when(col.rlike(f"{hangul}|[{''.join(table)}]"), F.array_join(spelled, "")).otherwise(col)
+
+
 def fold(col: Column) -> Column:
     """Accent- and case-insensitive search key: lower case, NFD, marks removed."""
     src, dst = _fold_table()
-    return F.translate(F.lower(col), src, dst)
+    return _spelled_out(F.translate(F.lower(col), src, dst))
 
 
 def fold_python(text: str | None) -> str | None:

@@ -10,12 +10,13 @@ once more as JSON text so that its kinds keep the order they were written in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisle import config as C
 from aisle.functions import json as J
 from aisle.functions.text import first_nonempty
+from aisle.session import checkpointed
 
 # Order columns of a catalog: menu order of the source, then file and position.
 ORDER_COLUMNS = ("source_rank", "file_name", "pos")
@@ -139,12 +140,6 @@ def nutrition_map(raw: Column, entries: Column) -> Column:
     return F.when(raw.isNotNull(), F.map_from_entries(kept).cast("map<string,string>"))
 
 
-def conform_nutrition(doc: Column) -> Column:
-    """Nutrition of a parsed record as ``map<string,string>`` with Czech keys."""
-    raw = J.get(doc, "$.nutrition", "map<string,variant>")
-    return nutrition_map(raw, nutrition_entries(raw))
-
-
 def _kind_name(k: Column) -> Column:
     named = F.lit(None).cast("string")
     for english, czech in C.KIND_NAMES.items():
@@ -187,16 +182,6 @@ def allergy_map(text: Column, entries: Column) -> Column:
     )
 
 
-def conform_allergies(record: Column) -> Column:
-    """Allergies of a record as ``map<kind, array<string>>`` with Czech kinds, in written order.
-
-    The allergen part is read as JSON text, not from the variant, because a
-    variant object does not keep the order its keys were written in.
-    """
-    text = allergy_text(record)
-    return allergy_map(text, allergy_entries(text))
-
-
 def conform_catalog(records: DataFrame) -> DataFrame:
     """One conformed product row per scanned record.
 
@@ -287,32 +272,24 @@ def union_sources(records: DataFrame, source: str = "all") -> DataFrame:
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add a 1-based row number in a total order, without a one-partition window.
 
-    The rows are range-partitioned and sorted by ``order``, which must be
-    total (it ends with a unique column), so each partition holds the same
-    rows in the same order whenever it is computed.  A row's place inside its
-    partition is its increasing id minus the partition's least id; the sizes
-    of the partitions (one row per partition, so a table with a known bound)
-    give each partition's offset.  No second shuffle of the data is needed.
+    The rows are range-partitioned and sorted once, and saved with the number
+    of their partition and their place in it.  Both the sizes of the
+    partitions and the numbered rows are read from that saved copy: a second
+    sort may cut the ranges elsewhere.  There is one size per partition, so
+    their running total is small.  ``order`` must be total (it ends with a
+    unique column).
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    ordered = ordered.withColumn("_inpart", F.monotonically_increasing_id())
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_inpart").alias("_first"))
-    offsets = counts.select(
-        "_pid",
-        "_first",
-        (F.sum("_n").over(_window_all_partitions()) - F.col("_n")).alias("_offset"),
-    )
-    numbered = ordered.join(F.broadcast(offsets), "_pid").select(
-        "*", (F.col("_offset") + F.col("_inpart") - F.col("_first") + 1).cast("bigint").alias(name)
+    placed = checkpointed(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_inpart")
+        )
     )
-    return numbered.drop("_pid", "_inpart", "_first", "_offset")
-
-
-def _window_all_partitions():
-    from pyspark.sql import Window
-
-    # One row per partition of the sorted data, so this window is small.
-    return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = placed.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_inpart").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_pid")
+    place = F.col("_offset") + F.col("_inpart") - F.col("_first") + 1
+    return numbered.select(*df.columns, place.cast("bigint").alias(name))
 
 
 def write_catalog(products: DataFrame, path: str) -> None:

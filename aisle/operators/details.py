@@ -17,10 +17,14 @@ from aisle import config as C
 from aisle.functions import json as J
 from aisle.functions.numbers import PLAIN_DECIMAL, STYLES
 from aisle.functions.text import capitalise, strip
+from aisle.session import checkpointed
 
 # Outcome codes used inside the attempt aggregation.
 _RETRY, _OK, _NOT_FOUND, _ERROR = 0, 1, 2, 3
 
+# Attempts of one key that may meet in one task when they are counted again.
+_ATTEMPT_RUN = 1000
+
 
 def _outcome_code(status: Column, error: Column) -> Column:
     retry_text = F.lower(error).rlike("|".join(C.RETRY_WORDS))
@@ -63,13 +67,15 @@ def resolve_attempts(responses: DataFrame) -> DataFrame:
     # Every attempt before the first final one is a retry, so when no retry
     # comes after it the attempts so far are the retries plus the final one.
     # Only keys retried again after finishing (rare) count their earlier
-    # attempts through a join; a key retried endlessly, or retried and then
-    # finished, never takes part in it.
+    # attempts through a join, by runs of attempts, so that a key with very
+    # many of them is spread over many tasks.
+    run = lambda attempt: F.floor(attempt / _ATTEMPT_RUN)
     later_retries = per_key.filter(
         F.col("final_attempt").isNotNull() & (F.col("last_retry") > F.col("final_attempt"))
-    ).select(*keys, "final_attempt")
+    ).select(*keys, "final_attempt", F.explode(F.sequence(F.lit(0), run(F.col("final_attempt")))).alias("run"))
     so_far = (
-        per_attempt.join(later_retries, keys)
+        per_attempt.withColumn("run", run(F.col("attempt")))
+        .join(later_retries, [*keys, "run"])
         .filter(F.col("attempt") <= F.col("final_attempt"))
         .groupBy(*keys)
         .agg(F.count("*").alias("so_far"))
@@ -182,11 +188,6 @@ def nutrient_entries(data: Column) -> Column:
     return F.filter(entries, lambda e: e["value"].rlike(PLAIN_DECIMAL) & (F.length(e["name"]) > 0))
 
 
-def billa_nutrient_entries(doc: Column) -> Column:
-    """Readable nutrient entries of a Billa detail body (see :func:`nutrient_entries`)."""
-    return nutrient_entries(billa_body_parts(doc)["_data"])
-
-
 def billa_facts_of(parts: dict[str, Column], readable: Column) -> Column:
     """Nutrition map, allergens, ingredients and status from the parts of a Billa body.
 
@@ -239,16 +240,6 @@ def billa_facts_of(parts: dict[str, Column], readable: Column) -> Column:
     )
 
 
-def billa_detail_facts(doc: Column, readable: Column | None = None) -> Column:
-    """Nutrition map, allergens, ingredients and status of one Billa detail body, as a struct.
-
-    For many rows prefer :func:`billa_facts`, which computes the parts and the
-    entry list in projections of their own.
-    """
-    parts = billa_body_parts(doc)
-    return billa_facts_of(parts, readable if readable is not None else nutrient_entries(parts["_data"]))
-
-
 def _nutriments(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.product.nutriments", "map<string,variant>")
 
@@ -332,17 +323,6 @@ def off_allergen_lists(parts: dict[str, Column]) -> dict[str, Column]:
 OFF_FACT_COLUMNS = ("nutrition", "contains", "may_contain", "ingredients", "status", "found")
 
 
-def off_detail_facts(doc: Column) -> Column:
-    """Nutrition map, allergen lists, ingredients and status of one barcode-database body, as a struct.
-
-    For many rows prefer :func:`off_facts`, which keeps the compiled reads
-    and the list work in projections of their own.
-    """
-    parts = off_body_parts(doc)
-    facts = {**parts, **off_allergen_lists(parts)}
-    return F.struct(*[facts[name].alias(name) for name in OFF_FACT_COLUMNS])
-
-
 def _tag_list(tags: Column) -> Column:
     """Tags to names: after the first colon with hyphens as spaces, then capitalised."""
     tags = F.coalesce(tags, F.array().cast("array<string>"))
@@ -406,7 +386,7 @@ def off_allergens(responses: DataFrame) -> DataFrame:
 
 def extract_ingredients(responses: DataFrame) -> DataFrame:
     """Ingredient text of every parsable successful response of both providers."""
-    resolved = resolve_attempts(responses)
+    resolved = checkpointed(resolve_attempts(responses))
     billa = billa_facts(responses, resolved).select(F.lit(C.BILLA).alias("provider"), "lookup_key", "ingredients")
     off = off_facts(responses, resolved).filter(F.col("found"))
     off = off.select(F.lit(C.OFF).alias("provider"), "lookup_key", "ingredients")

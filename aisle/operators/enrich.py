@@ -104,7 +104,8 @@ def enrich_by_barcode(products: DataFrame, responses: DataFrame, resolved: DataF
 
     One row per product.  No barcode gives empty contains and may-contain
     lists with status ``no_key``.  A found product gives the nutrition map,
-    both allergen lists and the ingredients; a response with database status
+    both allergen lists and the ingredients, with an empty nutrition map where
+    a nutriment is not a number; a response with database status
     other than 1, a 404 or no match gives the empty record with
     ``not_found``; errors give ``error`` and open retries ``pending``.
     """
@@ -118,15 +119,15 @@ def enrich_by_barcode(products: DataFrame, responses: DataFrame, resolved: DataF
         F.col("contains").alias("_contains"),
         F.col("may_contain").alias("_may"),
         F.col("ingredients").alias("_ingredients"),
-        F.col("status").alias("_status"),
         F.col("found").alias("_found"),
     )
-    joined = keyed.join(outcomes, keyed["barcode"] == outcomes["_key"], "left").join(
-        facts, F.col("barcode") == F.col("_fkey"), "left"
-    )
+    # Products without a barcode match nothing; a key of their own keeps them
+    # from meeting in one task.
+    key = F.coalesce(F.col("barcode"), F.concat(F.lit("none: "), F.col("product_url")))
+    joined = keyed.withColumn("_barcode", key).join(outcomes, F.col("_barcode") == F.col("_key"), "left")
+    joined = joined.join(facts, F.col("_barcode") == F.col("_fkey"), "left")
     no_key = F.col("barcode").isNull()
-    found = F.coalesce(F.col("_found"), F.lit(False))
-    ok = found & (F.col("_status") == "ok")
+    ok = F.coalesce(F.col("_found"), F.lit(False))
     no_key_allergies = F.create_map(
         F.lit(C.CONTAINS), F.array().cast("array<string>"), F.lit(C.MAY_CONTAIN), F.array().cast("array<string>")
     )
@@ -140,7 +141,6 @@ def enrich_by_barcode(products: DataFrame, responses: DataFrame, resolved: DataF
         F.when(ok, F.col("_ingredients")).alias("ingredients"),
         F.when(no_key, F.lit("no_key"))
         .when(ok, F.lit("ok"))
-        .when(found, F.lit("error"))
         .when(F.col("_fkey").isNotNull(), F.lit("not_found"))
         .when(F.col("_outcome") == "ok", F.lit("error"))
         .otherwise(_status_of_miss(F.col("_outcome")))

@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from aisle.operators import listings
+from aisle.session import checkpointed
 from aisle.sources.listing_files import file_category, latest_files
 
 # What a page extractor returns per item; missing keys are null.
@@ -161,7 +162,8 @@ def enrich_with(
     One output row per input row: ``key``, ``nutrition``, ``allergies``,
     ``ingredients``, ``enrich_status`` (``ok`` or ``error``) and the
     ``attempts`` used.  A row whose every attempt raised gets the empty
-    record.  ``partitions`` spreads the rows over that many tasks first, for
+    record.  The result is saved, so reading it again does not call ``fn``
+    again.  ``partitions`` spreads the rows over that many tasks first, for
     a function that is slow per row.
     """
     columns = products.columns
@@ -171,4 +173,4 @@ def enrich_with(
         + DETAIL_FIELDS.fields
         + [StructField("enrich_status", StringType()), StructField("attempts", IntegerType())]
     )
-    return spread.mapInPandas(_run_details(fn, key, attempts, columns), schema)
+    return checkpointed(spread.mapInPandas(_run_details(fn, key, attempts, columns), schema))

@@ -303,6 +303,35 @@ def dedup_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def price_history(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
+    """Prices of each product URL in every capture that lists it, numbered in capture order.
+
+    A capture is one version of a file; repeated rows count once, and the body
+    in ``pages`` counts before that in ``recaptures``.  ``previous_price`` is
+    the sale price of the capture before.
+    """
+    columns = ["source", "file_name", "category_key", "page", "captured_at", "body"]
+    both = pages.select(*columns, F.lit(0).alias("_later")).union(recaptures.select(*columns, F.lit(1).alias("_later")))
+    version = Window.partitionBy("source", "file_name", "captured_at").orderBy("_later", "body")
+    captures = both.withColumn("_rn", F.row_number().over(version)).filter(F.col("_rn") == 1)
+    valid = candidates(captures.select(*columns), latest=False).filter(F.col("reason").isNull())
+    place = Window.partitionBy("source", "file_name", "captured_at", "product_url").orderBy("item_pos")
+    listed = valid.withColumn("_rn", F.row_number().over(place)).filter(F.col("_rn") == 1)
+    # One product has as many rows as its files have captures.
+    order = Window.partitionBy("product_url").orderBy("captured_at", "file_name", "source")
+    return listed.select(
+        "product_url",
+        F.row_number().over(order).cast("bigint").alias("seq"),
+        "source",
+        "file_name",
+        "captured_at",
+        "original_price",
+        "sale_price",
+        "sale_requirement",
+        F.lag("sale_price").over(order).alias("previous_price"),
+    )
+
+
 def loyalty_pricing(pages: DataFrame) -> DataFrame:
     """Billa prices of every candidate whose regular price is a JSON number."""
     items = billa_items(pages).filter(F.col("regular_is_number"))

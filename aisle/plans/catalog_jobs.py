@@ -56,22 +56,28 @@ def conformed(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.conform_catalog(_records(spark, base_dir))
 
 
-# Conformed catalogs already written in this application: input folder and
-# output root -> Parquet folder.  Capture folders are immutable snapshots, so
-# one conform per folder serves every later search of the application.
-_STORED: dict[tuple[str, str, str], str] = {}
+# Conformed catalogs already written in this application: input folder, state
+# of its files and output root -> Parquet folder.
+_STORED: dict[tuple, str] = {}
+
+
+def _file_state(records: DataFrame) -> tuple:
+    """Number of a table's files and a sum over their names, sizes and times; any change shows in it."""
+    files = records.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
 
 
 def stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The conformed catalog of a folder, written once as Parquet and read back.
 
     Searching is many small reads of one catalog.  Conforming parses every
-    JSON record, so it is done once per folder and application; searches
+    JSON record, so it is done once for each state of the input files; searches
     then scan a typed, columnar table where filters reach the Parquet reader
     and only the columns a search uses are read.  Writing the table also cuts
     the lineage: a lost executor re-reads Parquet instead of re-parsing JSON.
     """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), output_root(spark))
+    state = _file_state(_records(spark, base_dir))
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), state, output_root(spark))
     path = _STORED.get(key)
     if path is None:
         path = new_output_dir(spark, "conformed_catalog")

@@ -122,7 +122,7 @@ def land_raw_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land pages for replay, partitioned by source and category key; return what was landed."""
     out = new_output_dir(spark, "raw_pages")
     capture.land_raw_pages(_pages(spark, base_dir), out)
-    landed = spark.read.parquet(out)
+    landed = capture.read_landed_pages(spark, out)
     return landed.select("source", "category_key", "page", "file_name", "body", "captured_at")
 
 
@@ -132,6 +132,11 @@ def resume_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture.resume_points(_pages(spark, base_dir), categories)
 
 
+def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product URL, its prices in every capture of its listing files, oldest first."""
+    return listings.price_history(_pages(spark, base_dir), read_table(spark, base_dir, "listing_recaptures"))
+
+
 def label_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products with the display label of their category, or the key when none is known."""
     categories = read_table(spark, base_dir, "categories")
@@ -145,12 +150,6 @@ def derive_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.select("product_id", "source", "billa_key", "tesco_key", "barcode")
 
 
-def sanitised_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The category list with the key each code is stored under."""
-    categories = read_table(spark, base_dir, "categories")
-    return categories.withColumn("category_key", sanitise_key(F.col("code")))
-
-
 # Reference SQL (DuckDB, tables as views under their names) of scan_raw_pages:
 # the last capture of each file, its category and page from the name, and
 # whether the body is a JSON object or array.

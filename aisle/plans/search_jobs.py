@@ -160,11 +160,6 @@ def offer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("record_id", "name", "effective", "effective_label", "former", "former_label", "badge")
 
 
-def offer_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The offer summary with the unit price label as well."""
-    return display.offer_summary(conformed(spark, base_dir))
-
-
 def allergen_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per product, allergen kind and allergen, with its class."""
     return display.allergen_table(conformed(spark, base_dir))

@@ -115,15 +115,14 @@ def test_enrich_by_barcode(spark, sf, products):
             f = brute.off_facts(doc)
             if not f["found"]:
                 expected = "not_found"
-            elif f["status"] == "ok":
+            else:
+                # A nutriment that is no number empties the nutrition map alone.
                 assert row["enrich_status"] == "ok"
                 assert dict(row["nutrition"]) == f["nutrition"]
                 allergies = {k: list(v) for k, v in row["allergies"].items()}
                 assert allergies == {"Obsahuje": f["contains"], "Může obsahovat": f["may_contain"]}
                 assert row["ingredients"] == f["ingredients"]
                 continue
-            else:
-                expected = "error"
         else:
             expected = "error" if outcome == "ok" else _miss(outcome)
         assert row["enrich_status"] == expected, p["product_url"]
