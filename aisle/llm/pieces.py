@@ -3,12 +3,13 @@
 ``sample`` draws several different segmentations of each text, as if one after
 the other without putting back, with probabilities by the weights of their
 pieces.  Every segmentation has its log-probability plus Gumbel noise as its
-value, and the largest values are the sample.  An A*-like search finds them
-without listing all: the largest value among the ways to go on from a place is
-itself Gumbel distributed around their total weight, so each partial
-segmentation is drawn with the best value below it, and the search always
-follows the best one left.  The best value not taken gives each segmentation's
-chance to be in such a sample.
+value, and the largest values are the sample.  An A* search over the lattice of
+pieces finds them without listing all: the largest value among many
+segmentations is itself Gumbel distributed around their total weight, which is
+known for each place.  The search follows the largest value down to one
+segmentation; at every place it passes, one draw below that value stands for
+all ways not taken, until the search returns to the best of them.  The best
+value left at the end gives each segmentation's chance to be in such a sample.
 
 Defined cases: a null or empty text has one segmentation, without pieces; a
 text with fewer segmentations than asked for gives all of them, each with
@@ -45,25 +46,25 @@ class Pieces:
     piece become the pieces of their bytes.
     """
 
-    max_words = 100_000
+    max_words = 50_000
 
     def __init__(self, path: str, sharpness: float):
         self.processor = SentencePieceProcessor(model_file=path)
         size = self.processor.get_piece_size()
-        self._ids = {
-            self.processor.id_to_piece(i): i
-            for i in range(size)
-            if not (self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_byte(i))
-        }
-        self._weights = {i: -sharpness * math.log1p(max(-self.processor.get_score(i), 0.0)) for i in self._ids.values()}
+        self._pieces: dict[str, tuple[tuple[int, ...], float]] = {}
+        for i in range(size):
+            if not (self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_byte(i)):
+                weight = -sharpness * math.log1p(max(-self.processor.get_score(i), 0.0))
+                self._pieces[self.processor.id_to_piece(i)] = ((i,), weight)
+        self._starts = {piece[:n] for piece in self._pieces for n in range(1, len(piece) + 1)}
         self._byte_weight = -sharpness * math.log1p(size)
-        self._longest = max(map(len, self._ids))
         self._words: dict[str, tuple] = {}
 
-    def ways(self, word: str) -> tuple[list[list[tuple]], list[float]]:
-        """For each place of a word the pieces that start there, and the total log-weight from there on.
+    def places(self, word: str) -> list[tuple]:
+        """For each place of a word its ways on: pieces, their shares, the log-shares of all others, and the total.
 
-        Each piece has its end, its ids, its log-weight and that of all ways through it.
+        A piece has its end, its ids and its log-weight; the total is the
+        log-weight of all segmentations from the place on.
         """
         found = self._words.get(word)
         if found is None:
@@ -72,24 +73,34 @@ class Pieces:
             found = self._words[word] = self._cut(word)
         return found
 
-    def _cut(self, word: str) -> tuple[list[list[tuple]], list[float]]:
+    def _cut(self, word: str) -> list[tuple]:
         n = len(word)
         total = [0.0] * (n + 1)
-        edges: list[list[tuple]] = [[] for _ in range(n)]
+        places: list[tuple] = [()] * n
         for a in range(n - 1, -1, -1):
-            for b in range(a + 1, min(a + self._longest, n) + 1):
-                piece = self._ids.get(word[a:b])
+            ways = []
+            for b in range(a + 1, n + 1):
+                text = word[a:b]
+                if text not in self._starts:
+                    break
+                piece = self._pieces.get(text)
                 if piece is not None:
-                    weight = self._weights[piece]
-                    edges[a].append((b, (piece,), weight, weight + total[b]))
-            if word[a] not in self._ids:
+                    ways.append((b, *piece))
+            if word[a] not in self._pieces:
                 data = word[a].encode("utf-8", "replace")
                 ids = tuple(self.processor.piece_to_id(f"<0x{x:02X}>") for x in data)
-                weight = self._byte_weight * len(data)
-                edges[a].append((a + 1, ids, weight, weight + total[a + 1]))
-            most = max(e[3] for e in edges[a])
-            total[a] = most + math.log(sum(math.exp(e[3] - most) for e in edges[a]))
-        return edges, total
+                ways.append((a + 1, ids, self._byte_weight * len(data)))
+            masses = [weight + total[b] for b, _, weight in ways]
+            if len(masses) == 1:
+                total[a] = masses[0]
+                places[a] = (ways, (1.0,), (), total[a])
+                continue
+            most = max(masses)
+            total[a] = most + math.log(sum(math.exp(m - most) for m in masses))
+            shares = [math.exp(m - total[a]) for m in masses]
+            others = [math.log(max(sum(shares[:i]) + sum(shares[i + 1 :]), 1e-300)) for i in range(len(ways))]
+            places[a] = (ways, shares, others, total[a])
+        return places
 
 
 # No piece holds a space after another character: words are cut independently.
@@ -110,44 +121,47 @@ def _gumbel(rng: random.Random) -> float:
 def sampled(text: str, pieces: Pieces, k: int, seed: int) -> list[tuple[list[int], float, float]]:
     """Up to ``k`` different segmentations: ids, log-probability and inclusion, best value first."""
     rng = random.Random(seed)
-    cuts = [pieces.ways(word) for word in _words(text)]
+    draw, log, exp = rng.random, math.log, math.exp
+    cuts = [pieces.places(word) for word in _words(text)]
     after = [0.0] * (len(cuts) + 1)
     for i in range(len(cuts) - 1, -1, -1):
-        after[i] = after[i + 1] + cuts[i][1][0]
+        after[i] = after[i + 1] + cuts[i][0][3]
     everything = after[0]
-    # (-value, tie, word, place, log-weight so far, (ids, what came before))
-    queue: list[tuple] = [(-_gumbel(rng), 0, 0, 0, 0.0, None)]
-    taken: list[tuple[float, float, tuple | None]] = []
+    # (-value, tie, word, place, log-weight so far, (ids, what came before), ways already taken there)
+    queue: list[tuple] = [(-_gumbel(rng), 0, 0, 0, 0.0, None, ())]
+    taken: list[tuple[float, tuple | None]] = []
     tie = 0
     while queue and len(taken) < k:
-        value, _, word, place, weight, path = heapq.heappop(queue)
+        value, _, word, place, weight, path, gone = heapq.heappop(queue)
         value = -value
-        # Follow the branch that holds the best value down to its end; the others wait.
         while word < len(cuts):
-            edges, total = cuts[word]
-            ways = edges[place]
-            if len(ways) == 1:
-                best = 0
-            else:
-                rest = after[word + 1] - everything + weight
-                drawn = [rest + way[3] + _gumbel(rng) for way in ways]
-                most = max(drawn)
-                best = drawn.index(most)
-                for i, way in enumerate(ways):
-                    if i != best:
-                        # The draws are moved so that their largest is the value they share.
-                        gap = value - drawn[i] + math.log1p(-math.exp(drawn[i] - most)) if drawn[i] < most else 0.0
-                        moved = value - max(0.0, gap) - math.log1p(math.exp(-abs(gap)))
-                        tie += 1
-                        at = (word, way[0]) if way[0] < len(edges) else (word + 1, 0)
-                        heapq.heappush(queue, (-moved, tie, *at, weight + way[2], (way[1], path)))
-            end, ids, own, _ = ways[best]
+            places = cuts[word]
+            ways, shares, others, total = places[place]
+            chosen = 0
+            if len(ways) > 1:
+                if gone:
+                    shares = [0.0 if i in gone else max(share, 1e-300) for i, share in enumerate(shares)]
+                point = draw() * (sum(shares) if gone else 1.0)
+                for i, share in enumerate(shares):
+                    if share:
+                        chosen = i
+                        point -= share
+                        if point < 0:
+                            break
+                if len(gone) + 1 < len(ways):
+                    left = log(sum(s for i, s in enumerate(shares) if i != chosen)) if gone else others[chosen]
+                    mass = weight + total + after[word + 1] - everything + left
+                    below = mass - log(exp(min(mass - value, 700.0)) - log(draw() or 1e-300))
+                    tie += 1
+                    heapq.heappush(queue, (-below, tie, word, place, weight, path, (*gone, chosen)))
+                gone = ()
+            end, ids, own = ways[chosen]
             weight, path = weight + own, (ids, path)
-            word, place = (word, end) if end < len(edges) else (word + 1, 0)
-        taken.append((value, weight - everything, path))
+            word, place = (word, end) if end < len(places) else (word + 1, 0)
+        taken.append((weight - everything, path))
     threshold = -queue[0][0] if queue else -math.inf
     results = []
-    for _, log_probability, path in taken:
+    for log_probability, path in taken:
         parts = []
         while path:
             parts.append(path[0])
