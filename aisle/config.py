@@ -140,6 +140,7 @@ CACHE_KEY_PREFIX = "ProductType:"
 RETRY_STATUSES = (429, 503)
 RETRY_WORDS = ("429", "503", "rate", "too many")
 MAX_ATTEMPTS = 10
+LISTING_ATTEMPTS = 5
 MAX_DELAY_S = 60.0
 
 # Labels of the offer summary.

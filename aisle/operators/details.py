@@ -10,7 +10,7 @@ variants, and each extractor is a projection over them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisle import config as C
@@ -100,6 +100,38 @@ def resolve_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
+def resolve_listing_requests(requests: DataFrame) -> DataFrame:
+    """One outcome per (provider, lookup_key) of a log of listing requests.
+
+    Listings are asked for up to five times, and only an overload (503) is
+    tried again, after 1, 2, 4 and 8 seconds.  Any other response is final:
+    ``ok`` below status 400 with a JSON body, else ``error``.  Attempts are
+    numbered after a window with a map-side limit, so a key with very many of
+    them sends few rows to its task.
+    """
+    keys = ["provider", "lookup_key"]
+    status = F.col("status")
+    read = F.coalesce((status < 400) & F.try_parse_json("body").isNotNull(), F.lit(False))
+    final = status.isNull() | (status != 503)
+    coded = requests.select(*keys, "attempt", F.struct("response_id", final.alias("final"), read.alias("ok")).alias("r"))
+    once = coded.groupBy(*keys, "attempt").agg(F.min("r").alias("r"))
+    order = Window.partitionBy(*keys).orderBy("attempt")
+    counted = once.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= C.LISTING_ATTEMPTS)
+    per_key = counted.groupBy(*keys).agg(
+        F.min(F.when(F.col("r.final"), F.struct("n", "r"))).alias("end"), F.count("*").cast("int").alias("tries")
+    )
+    end, tries = F.col("end"), F.col("tries")
+    outcome = F.when(end["r"]["ok"], "ok").when(end.isNotNull(), "error").when(tries >= C.LISTING_ATTEMPTS, "gave_up")
+    waiting = end.isNull() & (tries < C.LISTING_ATTEMPTS)
+    return per_key.select(
+        *keys,
+        outcome.otherwise("retry").alias("outcome"),
+        end["r"]["response_id"].alias("response_id"),
+        F.coalesce(end["n"], tries).alias("attempts"),
+        F.when(waiting, F.pow(F.lit(2.0), tries - 1)).alias("delay_s"),
+    )
+
+
 def final_bodies(responses: DataFrame, resolved: DataFrame, provider: str | None = None) -> DataFrame:
     """The body of each ``ok`` outcome, parsed once into a variant ``doc``.
 

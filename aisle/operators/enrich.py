@@ -148,6 +148,43 @@ def enrich_by_barcode(products: DataFrame, responses: DataFrame, resolved: DataF
     )
 
 
+# Digits of the longest barcode (GTIN-14); shorter ones are equal to those with leading zeros.
+BARCODE_DIGITS = 14
+
+
+def _padded(code: Column) -> Column:
+    return F.when(F.length(code) < BARCODE_DIGITS, F.lpad(code, BARCODE_DIGITS, "0")).otherwise(code)
+
+
+def enrich_by_padded_barcode(products: DataFrame, responses: DataFrame, resolved: DataFrame) -> DataFrame:
+    """As :func:`enrich_by_barcode`, with barcodes that differ in leading zeros alone held equal.
+
+    ``matched_key`` is the database's form of the barcode: the same form if it
+    has that, else the least as text.  ``match`` is ``exact``, ``padded``,
+    ``none`` or ``no_key``.
+    """
+    looked_up = resolved.filter(F.col("provider") == C.OFF).groupBy(_padded(F.col("lookup_key")).alias("_padded"))
+    # A barcode has at most one form for each number of leading zeros.
+    forms = looked_up.agg(F.sort_array(F.collect_set("lookup_key")).alias("_forms"))
+    own = products.filter(F.col("source") == C.TESCO).withColumn("own_barcode", F.col("barcode"))
+    key = F.coalesce(_padded(F.col("barcode")), F.concat(F.lit("none: "), F.col("product_url")))
+    joined = own.withColumn("_code", key).join(forms, F.col("_code") == F.col("_padded"), "left")
+    exact = F.coalesce(F.array_contains("_forms", F.col("barcode")), F.lit(False))
+    matched = F.when(exact, F.col("barcode")).otherwise(F.get("_forms", F.lit(0)))
+    keyed = joined.select(
+        *[c for c in own.columns if c != "barcode"],
+        F.coalesce(matched, F.col("barcode")).alias("barcode"),
+        matched.alias("matched_key"),
+        F.when(F.col("barcode").isNull(), "no_key")
+        .when(exact, "exact")
+        .when(matched.isNotNull(), "padded")
+        .otherwise("none")
+        .alias("match"),
+    )
+    found = enrich_by_barcode(keyed, responses, resolved)
+    return found.withColumn("barcode", F.col("own_barcode")).drop("own_barcode")
+
+
 def enrich_products(products: DataFrame, responses: DataFrame, resolved: DataFrame) -> DataFrame:
     """Both sources enriched: Billa by product key, Tesco by barcode."""
     keyed = derive_lookup_keys(products)

@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle import config as C
-from aisle.operators import display, search
+from aisle.operators import display, listings, search
+from aisle.operators.catalog import number_rows, source_rank
 from aisle.operators.search import SearchRequest
 from aisle.plans.catalog_jobs import stored_catalog as conformed
+from aisle.plans.listing_jobs import products_of
+from aisle.sources.tables import read_table
 
 # Example requests used as parameter defaults.
 MILK_ON_SALE = SearchRequest(text="mleko", on_sale=True, sort="price")
@@ -109,6 +112,32 @@ def sort_by_name(
     return search.ranked(conformed(spark, base_dir), req).select("rank", "record_id", "item_name")
 
 
+def sort_by_name_cs(spark: SparkSession, base_dir: str, descending: bool = False) -> DataFrame:
+    """Every record ranked by name as in a Czech dictionary, with 'ch' after 'h'."""
+    return sort_by_name(spark, base_dir, descending, collation="cs")
+
+
+def search_by_category_label(
+    spark: SparkSession, base_dir: str, label: str | None = "Čerstvé potraviny 1", text: str | None = "mleko"
+) -> DataFrame:
+    """Listed products of one category label whose names match, cheapest first."""
+    products = products_of(spark, base_dir)
+    labelled = listings.label_categories(products, read_table(spark, base_dir, "categories"))
+    kept = labelled.filter(search.name_predicate(text))
+    if label is not None:
+        kept = kept.filter(F.col("category_label") == label)
+    ranked = kept.withColumn("_source_rank", source_rank(F.col("source")))
+    order = [F.col(c).asc() for c in ("sale_price", "_source_rank", "file_name", "item_pos")]
+    return number_rows(ranked, order, "rank").select(
+        "rank", "source", "product_url", "item_name", "category_label", "sale_price"
+    )
+
+
+def unit_price_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current and former unit price of every listed product, with labels."""
+    return display.unit_price_offers(products_of(spark, base_dir))
+
+
 def sort_by_nutrient(
     spark: SparkSession, base_dir: str, nutrient: str = "protein", descending: bool = False
 ) -> DataFrame:
