@@ -132,6 +132,11 @@ def resume_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture.resume_points(_pages(spark, base_dir), categories)
 
 
+def capture_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, whether its capture is complete and which pages to capture again."""
+    return capture.capture_completeness(_pages(spark, base_dir))
+
+
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product URL, its prices in every capture of its listing files, oldest first."""
     return listings.price_history(_pages(spark, base_dir), read_table(spark, base_dir, "listing_recaptures"))

@@ -138,6 +138,18 @@ def unit_price_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return display.unit_price_offers(products_of(spark, base_dir))
 
 
+def compare_retailer_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that both retailers sell under the same name, and who is cheaper."""
+    return display.compare_retailer_prices(products_of(spark, base_dir))
+
+
+def compare_basket(
+    spark: SparkSession, base_dir: str, items: tuple[str, ...] = ("mléko", "chléb", "máslo", "vejce", "rýže")
+) -> DataFrame:
+    """A shopping list priced at both retailers."""
+    return display.compare_basket(conformed(spark, base_dir), list(items))
+
+
 def sort_by_nutrient(
     spark: SparkSession, base_dir: str, nutrient: str = "protein", descending: bool = False
 ) -> DataFrame:

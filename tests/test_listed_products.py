@@ -1,4 +1,4 @@
-"""Unit prices, label searches, padded barcodes, listing requests and the Czech order."""
+"""Unit prices, label searches, comparisons, padded barcodes, capture runs and the Czech order."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import brute
 from aisle.functions.text import fold_python
 from aisle.operators import details, enrich, search
 from aisle.operators.search import SearchRequest
-from aisle.plans import detail_jobs, listing_jobs, search_jobs
+from aisle.plans import catalog_jobs, detail_jobs, listing_jobs, search_jobs
 
 
 def _label(value, unit):
@@ -109,3 +109,70 @@ def test_czech_order(spark):
     table = spark.createDataFrame(rows, "record_id long, item_name string, source_rank int, file_name string, pos int")
     ranked = search.ranked(table, SearchRequest(sort="name", collation="cs")).orderBy("rank").collect()
     assert [r["item_name"] or "" for r in ranked] == words
+
+
+def test_retailers_are_compared_by_name(spark, sf):
+    offers = {"billa": {}, "tesco": {}}
+    for p in listing_jobs.products_of(spark, sf).collect():
+        key = " ".join(sorted(set(fold_python(p["item_name"]).split())))
+        offer = (p["sale_price"], p["product_url"])
+        if key:
+            offers[p["source"]][key] = min(offer, offers[p["source"]].get(key, offer))
+    got = {r["name_key"]: r for r in search_jobs.compare_retailer_prices(spark, sf).collect()}
+    assert set(got) == offers["billa"].keys() & offers["tesco"].keys() and got
+    for key, row in got.items():
+        billa, tesco = offers["billa"][key], offers["tesco"][key]
+        assert (row["billa_price"], row["billa_url"], row["tesco_price"], row["tesco_url"]) == (*billa, *tesco)
+        assert row["cheaper"] == ("same" if billa[0] == tesco[0] else "billa" if billa[0] < tesco[0] else "tesco")
+        assert row["saving"] == abs(billa[0] - tesco[0])
+
+
+def test_baskets_are_priced_at_both_retailers(spark, sf):
+    items = ["mléko", "CHLEB", "mléko", "nothing like this"]
+    catalog = catalog_jobs.stored_catalog(spark, sf).collect()
+    got = search_jobs.compare_basket(spark, sf, tuple(items)).collect()
+    assert {(r["source"], r["item"]) for r in got} == {(s, i) for s in ("tesco", "billa") for i in items}
+    for row in got:
+        matches = [
+            (r["price"], r["file_name"], r["pos"], r["record_id"])
+            for r in catalog
+            if r["source"] == row["source"] and r["price"] is not None and fold_python(row["item"]) in fold_python(r["item_name"] or "")
+        ]
+        best = min(matches) if matches else (None,) * 4
+        assert (row["price"], row["record_id"]) == (best[0], best[3])
+        own = [r for r in got if r["source"] == row["source"]]
+        assert abs(row["basket_total"] - sum(r["price"] or 0 for r in own)) < 1e-9
+        assert row["missing"] == sum(r["price"] is None for r in own)
+
+
+def _results(row):
+    """The number of results that a page lists and the total it states, each None where missing."""
+    try:
+        doc = json.loads(row["body"])
+        if row["source"] == "billa":
+            found, total = doc.get("results"), doc.get("total")
+        else:
+            category = doc[0]["data"]["category"]
+            found, total = category.get("results"), (category.get("pageInformation") or {}).get("totalCount")
+    except (ValueError, KeyError, IndexError, TypeError, AttributeError):
+        return None, None
+    number = isinstance(total, int | float) and not isinstance(total, bool)
+    return (len(found) if isinstance(found, list) else None), (total if number else None)
+
+
+def test_capture_completeness(spark, sf):
+    runs = {}
+    for row in brute.latest_files(brute.rows(sf, "listing_pages")):
+        if row["page"] <= 499:
+            runs.setdefault((row["source"], row["category_key"]), []).append((row["page"], *_results(row)))
+    got = {(r["source"], r["category_key"]): r for r in listing_jobs.capture_completeness(spark, sf).collect()}
+    assert set(got) == set(runs)
+    for key, files in runs.items():
+        pages = min((p for p, n, _ in files if n == 0), default=max(p for p, _, _ in files) + 1)
+        inside = [f for f in files if f[0] < pages]
+        bad = sorted(set(range(pages)) - {p for p, n, _ in inside if n is not None})
+        items = sum(n or 0 for _, n, _ in inside)
+        expected = max((t for _, _, t in inside if t is not None), default=None)
+        row = got[key]
+        assert (row["pages"], row["bad_pages"], row["items"], row["expected"]) == (pages, bad, items, expected)
+        assert row["complete"] == (not bad and (expected is None or items >= expected))
