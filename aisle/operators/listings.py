@@ -303,6 +303,13 @@ def dedup_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def items_of_captures(captures: DataFrame) -> DataFrame:
+    """Valid items of every capture, the first of each product URL in it; captures must not repeat."""
+    valid = candidates(captures, latest=False).filter(F.col("reason").isNull())
+    place = Window.partitionBy("source", "file_name", "captured_at", "product_url").orderBy("item_pos")
+    return valid.withColumn("_rn", F.row_number().over(place)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def price_history(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
     """Prices of each product URL in every capture that lists it, numbered in capture order.
 
@@ -314,9 +321,7 @@ def price_history(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
     both = pages.select(*columns, F.lit(0).alias("_later")).union(recaptures.select(*columns, F.lit(1).alias("_later")))
     version = Window.partitionBy("source", "file_name", "captured_at").orderBy("_later", "body")
     captures = both.withColumn("_rn", F.row_number().over(version)).filter(F.col("_rn") == 1)
-    valid = candidates(captures.select(*columns), latest=False).filter(F.col("reason").isNull())
-    place = Window.partitionBy("source", "file_name", "captured_at", "product_url").orderBy("item_pos")
-    listed = valid.withColumn("_rn", F.row_number().over(place)).filter(F.col("_rn") == 1)
+    listed = items_of_captures(captures.select(*columns))
     # One product has as many rows as its files have captures.
     order = Window.partitionBy("product_url").orderBy("captured_at", "file_name", "source")
     return listed.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aisle import config as C
 from aisle.functions.numbers import parse_quantity
-from aisle.functions.text import fold, fold_python, nonempty
+from aisle.functions.text import fold, fold_python, nonempty, strip
 from aisle.operators.catalog import ORDER_COLUMNS, number_rows
 
 
@@ -106,6 +106,40 @@ def flatten_allergens(catalog: DataFrame) -> DataFrame:
     return catalog.select("record_id", present_allergens(F.col("allergies")).alias("allergens"))
 
 
+def _leads(folded: Column) -> Column:
+    """Every run of three characters in a text, and every single one."""
+    runs = [F.regexp_extract_all(folded, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in (1, 3)]
+    return F.array_distinct(F.concat(*runs))
+
+
+def undeclared_allergens(catalog: DataFrame) -> DataFrame:
+    """Allergens that a product's ingredients name but its allergen list lacks, one row for each.
+
+    The allergens looked for are all that any product of the catalog declares.
+    Products and allergens meet on the allergen's first three characters (its
+    first one, if it is shorter), so no product is held against every allergen,
+    and the few that meet are compared in full.  Letter case and accents do not
+    matter.
+    """
+    read = catalog.select(
+        "record_id",
+        "item_name",
+        fold(F.col("ingredients")).alias("ingredients"),
+        F.transform(F.array_compact(present_allergens(F.col("allergies"))), fold).alias("declared"),
+        (F.size(present_allergens(F.col("allergies"))) == 0).alias("no_allergen_data"),
+    )
+    terms = read.select(F.explode("declared").alias("entry")).select(strip(F.col("entry")).alias("allergen"))
+    terms = terms.filter("allergen != ''").distinct()
+    lead = F.when(F.length("allergen") < 3, F.substring("allergen", 1, 1)).otherwise(F.substring("allergen", 1, 3))
+    named = (
+        read.select("*", F.explode(_leads(F.col("ingredients"))).alias("lead"))
+        .join(terms.withColumn("lead", lead), "lead")
+        .filter(F.col("ingredients").contains(F.col("allergen")))
+    )
+    declared = F.exists("declared", lambda entry: entry.contains(F.col("allergen")))
+    return named.filter(~declared).select("record_id", "allergen", "item_name", "no_allergen_data")
+
+
 def allergen_exclusion_predicate(terms: list[str] | None) -> Column:
     """No present allergen contains an excluded term; case ignored, accents kept."""
     terms = [t.lower() for t in (terms or [])]

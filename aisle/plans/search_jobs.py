@@ -65,6 +65,11 @@ def flatten_allergens(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.flatten_allergens(conformed(spark, base_dir))
 
 
+def undeclared_allergens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allergens named in a record's ingredients but missing from its allergen list."""
+    return search.undeclared_allergens(conformed(spark, base_dir))
+
+
 def exclude_allergens(spark: SparkSession, base_dir: str, terms: tuple[str, ...] = ("mlé",)) -> DataFrame:
     """Records with no present allergen containing an excluded term."""
     return _ids(conformed(spark, base_dir).filter(search.allergen_exclusion_predicate(list(terms))))

@@ -1,74 +1,32 @@
 """Incremental ingestion of listing pages with Structured Streaming.
 
-Captured pages land as Parquet files in a folder, in capture order.  The
-stream reads new files only; every micro-batch extracts and validates its
-items, keeps the first row per URL inside the batch, and appends the URLs
-that no earlier batch produced.  The first arrival of a URL therefore wins.
-
-Restarts and replays are safe:
-
-* the checkpoint records which files each batch read, so a restarted query
-  continues after the last committed batch;
-* a batch writes into its own ``batch=<id>`` folder with ``overwrite`` and
-  compares only against *earlier* batches, so replaying a batch after a
-  failure rewrites the same rows instead of adding copies.
+Every micro-batch extracts and validates the items of its pages and appends the
+earliest row of each product URL among them.  Reading the table keeps the
+earliest row of all batches, so the first capture of a URL wins, in whatever
+batches the pages came.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from aisle.operators import listings
-
-# Columns of a landed listing page.
-PAGE_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("source", StringType()),
-        StructField("category_key", StringType()),
-        StructField("page", IntegerType()),
-        StructField("captured_at", TimestampType()),
-        StructField("body", StringType()),
-    ]
-)
+from aisle.streaming.batches import landed_pages, save_batches
 
 OUTPUT_COLUMNS = [*listings.PRODUCT_COLUMNS, "captured_at"]
 
 
-def first_arrivals(pages: DataFrame) -> DataFrame:
-    """Valid items of a set of page rows, one per source and URL: the earliest capture wins.
-
-    Ties on the capture time go to the least file name (as text), then item position.
-    """
-    items = listings.candidates(pages, latest=False).filter(F.col("reason").isNull())
+def _earliest(items: DataFrame) -> DataFrame:
+    """One row per source and URL: the earliest capture, then the least file name and item position."""
     w = Window.partitionBy("source", "product_url").orderBy("captured_at", "file_name", "item_pos")
     first = items.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return first.select(*OUTPUT_COLUMNS)
 
 
-def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        written = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    if "batch" not in written.columns:
-        return None
-    return written.filter(F.col("batch") < batch_id).select("source", "product_url")
-
-
-def _append_batch(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = first_arrivals(batch)
-        earlier = _earlier_batches(spark, out_dir, batch_id)
-        if earlier is not None:
-            new = new.join(earlier, ["source", "product_url"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
-
-    return write
+def first_arrivals(pages: DataFrame) -> DataFrame:
+    """Valid items of a set of page rows, one per source and URL: the earliest capture wins."""
+    return _earliest(listings.candidates(pages, latest=False).filter(F.col("reason").isNull()))
 
 
 def ingest_listings(
@@ -78,24 +36,11 @@ def ingest_listings(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every page file landed since the last run, then stop.
-
-    Runs with ``availableNow``: all files present at the start are read, in
-    micro-batches of at most ``max_files_per_trigger`` files, oldest first.
-    """
-    reader = spark.readStream.schema(PAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_dir)
-    query = (
-        stream.writeStream.foreachBatch(_append_batch(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Append the products of every page file landed since the last run, then stop."""
+    pages = landed_pages(spark, landing_dir, max_files_per_trigger)
+    save_batches(pages, first_arrivals, out_dir, checkpoint_dir)
 
 
 def read_products(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The products table the stream has appended to so far."""
-    return spark.read.parquet(out_dir).select(*OUTPUT_COLUMNS)
+    """The products that the stream has found so far, one row per source and URL."""
+    return _earliest(spark.read.parquet(out_dir))

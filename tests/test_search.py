@@ -14,6 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from aisle.operators import search
 from aisle.plans import catalog_jobs, search_jobs
 
 KINDS = {"contains": "Obsahuje", "may_contain": "Může obsahovat", "free_from": "Neobsahuje"}
@@ -241,3 +242,39 @@ def test_pages_tile_the_price_order(spark, folder):
         pages.extend(r["record_id"] for r in rows)
         page += 1
     assert pages == whole
+
+
+def test_undeclared_allergens(spark, sf):
+    rows = catalog_jobs.stored_catalog(spark, sf).collect()
+
+    def declared(row):
+        kinds = (row["allergies"] or {}).items()
+        return [a for kind, entries in kinds if kind != "Neobsahuje" for a in entries or []]
+
+    terms = {fold(a).strip() for row in rows for a in declared(row) if a} - {""}
+    want = []
+    for row in rows:
+        own = [fold(a) for a in declared(row) if a]
+        text = fold(row["ingredients"] or "")
+        for term in terms:
+            if term in text and not any(term in a for a in own):
+                want.append((row["record_id"], term, row["item_name"], not declared(row)))
+    found = [tuple(r) for r in search_jobs.undeclared_allergens(spark, sf).collect()]
+    assert len(found) > 0
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+
+
+def test_undeclared_allergens_of_odd_entries(spark):
+    # Made-up products: a short allergen, null and blank entries, a repeated record.
+    schema = "record_id long, item_name string, ingredients string, allergies map<string,array<string>>"
+    rows = [
+        (1, "Chléb", "Pšenice, SÓJA, só", {"Obsahuje": ["pšenice", None, "  "]}),
+        (2, "Tofu", "sója", {"Obsahuje": [" Só ", "sója"]}),
+        (3, "Sójový nápoj", "voda, sója", {"Neobsahuje": ["sója"]}),
+        (3, "Sójový nápoj", "voda, sója", {"Neobsahuje": ["sója"]}),
+        (4, None, None, None),
+    ]
+    found = search.undeclared_allergens(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r["record_id"], r["allergen"], r["no_allergen_data"]) for r in found) == [
+        (1, "so", False), (1, "soja", False), (3, "so", True), (3, "so", True), (3, "soja", True), (3, "soja", True)
+    ]

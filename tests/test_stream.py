@@ -1,4 +1,4 @@
-"""Streaming ingestion: restarts give the same table as one run, and the first arrival wins.
+"""Streams of captured pages: restarts give the same tables as one run, whatever the order of arrival.
 
 The listing pages are landed in capture order, four groups of capture times;
 equal capture times stay in one group.
@@ -11,7 +11,9 @@ import tempfile
 import brute
 from pyspark.sql import functions as F
 
-from aisle.streaming.listing_stream import PAGE_SCHEMA, ingest_listings, read_products
+from aisle.streaming.batches import PAGE_SCHEMA
+from aisle.streaming.listing_stream import ingest_listings, read_products
+from aisle.streaming.price_stream import read_prices, track_prices
 
 FIELDS = ["product_category", "item_name", "image_url", "original_price", "sale_price", "sale_ppu",
           "unit_code", "sale_requirement", "gtin", "file_name", "item_pos"]
@@ -24,8 +26,8 @@ def _land(spark, sf, landing, group):
     chunk.write.mode("append").parquet(landing)
 
 
-def _groups(spark, sf, n=4):
-    times = sorted(r[0] for r in spark.read.parquet(f"{sf}/listing_pages.parquet").select("captured_at").distinct().collect())
+def _groups(spark, sf, n=4, table="listing_pages"):
+    times = sorted(r[0] for r in spark.read.parquet(f"{sf}/{table}.parquet").select("captured_at").distinct().collect())
     size = -(-len(times) // n)
     return [(times[i], times[min(i + size, len(times)) - 1]) for i in range(0, len(times), size)]
 
@@ -48,7 +50,9 @@ def test_restart_matches_one_run_and_first_arrival_wins(spark, sf):
     for group in groups:
         _land(spark, sf, f"{root}/twice/landing", group)
         ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt")
-    # A run with nothing new changes nothing.
+    # Pages that come again change nothing, nor does a run with nothing new.
+    _land(spark, sf, f"{root}/twice/landing", groups[0])
+    ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt")
     ingest_listings(spark, f"{root}/twice/landing", f"{root}/twice/out", f"{root}/twice/ckpt")
     twice_df = read_products(spark, f"{root}/twice/out")
     twice = _table(twice_df)
@@ -69,3 +73,38 @@ def test_restart_matches_one_run_and_first_arrival_wins(spark, sf):
     for key, (_, cand) in best.items():
         for f in FIELDS:
             assert brute.same(twice[key][f], cand[f]), (key, f)
+
+
+def test_price_table_does_not_depend_on_arrival(spark, sf):
+    pages = spark.read.parquet(f"{sf}/listing_recaptures.parquet").select(*PAGE_SCHEMA.fieldNames())
+    root = tempfile.mkdtemp(prefix="aisle-prices-")
+
+    # Newest captures first, each part landing together with rows that landed before.
+    bounds = _groups(spark, sf, table="listing_recaptures")
+    for i in reversed(range(len(bounds))):
+        lo, hi = bounds[i][0], bounds[min(i + 1, len(bounds) - 1)][1]
+        part = pages.filter(F.col("captured_at").between(F.lit(lo), F.lit(hi)))
+        part.write.mode("append").parquet(f"{root}/landing")
+        track_prices(spark, f"{root}/landing", f"{root}/prices", f"{root}/checkpoint")
+    found = read_prices(spark, f"{root}/prices").collect()
+
+    seen, prices = set(), {}
+    for row in brute.rows(sf, "listing_recaptures"):
+        capture = (row["captured_at"].replace(tzinfo=None), row["file_name"])
+        if (row["source"], *capture) in seen:
+            continue
+        seen.add((row["source"], *capture))
+        listed = {}
+        for item in brute.billa_candidates([row]) + brute.tesco_candidates([row]):
+            if item.get("reason") is None:
+                listed.setdefault(item["product_url"], item["sale_price"])
+        for url, price in listed.items():
+            prices.setdefault(url, []).append((*capture, price))
+    assert len(found) == len(prices) > 0
+    for row in found:
+        history = prices[row["product_url"]]
+        last, lowest = max(history), min((price, at) for at, _, price in history)
+        assert row["captures"] == len(history)
+        assert (row["last_seen"], row["last_price"]) == (last[0], last[2])
+        assert (row["lowest_price"], row["lowest_since"]) == lowest
+        assert row["at_lowest"] == (last[2] == lowest[0])
