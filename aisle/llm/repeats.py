@@ -273,9 +273,11 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
                     out[start + i] = _without_words(text, chunk.byte_starts[a:b] - offset, gone[a:b]).decode("utf-8", "surrogatepass")
                 offset += len(text) + 1
         texts = texts.set_column(place, texts.schema.field(place), pa.array(out, type=column.type))
-        return texts.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(n_removed))
+        texts = texts.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(n_removed))
+        return texts.rename_columns(schema.names)
 
-    keyed = rows.withColumn(KEY, F.pmod(key, F.lit(shards)))
+    # Grouped tables need plain column names, which the caller's may not be.
+    keyed = rows.withColumn(KEY, F.pmod(key, F.lit(shards))).toDF(*[f"column_{i}" for i in range(len(rows.columns))], KEY)
     return keyed.groupBy(KEY).cogroup(passages.groupBy("shard")).applyInArrow(cleaned, schema)
 
 

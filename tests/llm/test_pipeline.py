@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from made_up import prose
+from pyspark.sql import functions as F
 
 
 def test_stages_keep_clean_documents_and_columns(spark, docs):
@@ -23,3 +24,21 @@ def test_stages_keep_clean_documents_and_columns(spark, docs):
     assert all(r["n_chars"] == len(r["text"]) for r in kept.values())
     packed = corpus_pipeline.STAGES[-1][1](spark, table, "").collect()
     assert {r["doc_id"] for r in packed} == set(kept)
+
+
+# Names that the operators use for columns of their own, and one that needs quotes.
+CLASHING = ["row_key", "host", "words", "spans", "fingerprint", "component_id", "kept", "shard", "passage", "key", "at", "a.b"]
+
+
+def test_stages_pass_clashing_columns_on(spark, docs):
+    passage = prose(500, 55)
+    table = docs([f"{prose(1, 60)} {passage}", f"{passage} {prose(2, 90)}", None], [1, None, None])
+    table = table.select("*", *[F.lit(name).alias(name) for name in CLASHING])
+    nothing = table.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table, nothing = stage(spark, table, "").cache(), stage(spark, nothing, "").cache()
+        assert table.columns == nothing.columns and table.columns[-len(CLASHING) :] == CLASHING
+    rows = table.collect()
+    assert {r["doc_id"] for r in rows} == {1, None} and all(passage not in r["text"] for r in rows)
+    assert all(r[name] == name for r in rows for name in CLASHING)
+    assert nothing.collect() == [] and corpus_pipeline.STAGES[-1][1](spark, nothing, "").collect() == []
