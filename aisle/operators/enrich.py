@@ -42,15 +42,6 @@ def derive_lookup_keys(products: DataFrame) -> DataFrame:
     )
 
 
-def _empty_record(status: Column) -> list[Column]:
-    return [
-        empty_nutrition().alias("nutrition"),
-        empty_allergies().alias("allergies"),
-        F.lit(None).cast("string").alias("ingredients"),
-        status.alias("enrich_status"),
-    ]
-
-
 def _status_of_miss(outcome: Column) -> Column:
     """Status of a product whose look-up gave no usable body."""
     return (
@@ -185,14 +176,6 @@ def enrich_by_padded_barcode(products: DataFrame, responses: DataFrame, resolved
     return found.withColumn("barcode", F.col("own_barcode")).drop("own_barcode")
 
 
-def enrich_products(products: DataFrame, responses: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Both sources enriched: Billa by product key, Tesco by barcode."""
-    keyed = derive_lookup_keys(products)
-    return enrich_by_product_key(keyed, responses, resolved).unionByName(
-        enrich_by_barcode(keyed, responses, resolved)
-    )
-
-
 def latest_state(state: DataFrame) -> DataFrame:
     """The last saved record per product id: greatest batch, then greatest position.
 

@@ -273,14 +273,6 @@ def dedup_products(valid: DataFrame) -> DataFrame:
     return valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def extract_products(pages: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
-    """Products of one source and its rejects, from the same classified candidates."""
-    items = candidates(pages, (source,))
-    valid = items.filter(F.col("reason").isNull()).select(*PRODUCT_COLUMNS)
-    rejects = items.filter(F.col("reason").isNotNull()).select("source", "file_name", "item_pos", "reason")
-    return dedup_products(valid), rejects
-
-
 def all_products(pages: DataFrame) -> DataFrame:
     """Deduplicated products of both sources."""
     items = candidates(pages)
