@@ -1,10 +1,10 @@
 """Quality rules for documents, with a verdict on the host each comes from.
 
-Every text is measured and held against a few rules.  Failures are counted per
-host; a host's failure rate is drawn towards the rate of all hosts by a beta
-prior fitted to them, so that a host with few documents is not condemned for
-one or two.  Documents of a host whose rate stays above a limit are rejected
-with it.  All of it runs as DataFrame expressions.
+Every text is measured and held against a few rules; one that fails any of them
+is rejected.  Failures are also counted per host, and all documents of a host
+are rejected if it fails far more often than the distribution of the other
+hosts' rates explains, or nearly always.  A host with few documents is not
+condemned for one or two.  All of it runs as DataFrame expressions.
 
 Defined cases: a null text has no words and is rejected as too short; a null
 host gets no verdict; repeated rows are judged each on its own; an empty table
@@ -13,6 +13,7 @@ gives an empty result.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,17 @@ SYMBOL = r"[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules; shares are between 0 and 1."""
+    """Limits of the rules; shares are between 0 and 1.
+
+    ``host_chance`` bounds the chance that any host is rejected if all are alike.
+    """
 
     min_words: int = 10
     max_repeated_percent: int = 20
     max_symbols_per_word: float = 0.5
     max_duplicate_line_share: float = 0.5
     max_host_failure: float = 0.8
+    host_chance: float = 0.01
 
 
 def _let(value: Column, body) -> Column:
@@ -110,8 +115,33 @@ def measure(docs: DataFrame, rules: QualityRules, id_col: str, text_col: str, ho
     )
 
 
-def host_rates(measured: DataFrame) -> DataFrame:
-    """Documents, failures and the shrunk failure rate of each host.
+def _stands_out(docs: int, failures: int, squares: float, hosts: int, chance: float) -> Column:
+    """Whether a host fails more often than a beta distribution fitted to all others explains.
+
+    The arguments are sums over all hosts, ``squares`` that of failures squared
+    by documents.  Leaving the host itself out keeps it from widening the
+    distribution that it is held against.
+    """
+    n, failed = F.col("host_docs"), F.col("host_failures")
+    others = F.lit(docs) - n
+    mean = (F.lit(failures) - failed + 0.5) / (others + 1)
+    # What the rates vary by beyond the chance of few documents, as the correlation within a host.
+    variance = (F.lit(squares) - failed * failed / n) / others - F.pow((F.lit(failures) - failed) / others, 2)
+    by_chance = F.lit(hosts - 1) / others
+    alike = F.when(
+        (others > 0) & (by_chance < 1), (variance / (mean * (1 - mean)) - by_chance) / (1 - by_chance)
+    ).otherwise(1.0)
+    # However alike the others are, a host's documents weigh as much as 100 independent ones at most.
+    weight = n / (1 + (n - 1) * F.least(F.greatest(alike, F.lit(0.01)), F.lit(1.0)))
+    rate = failed / n
+    term = lambda x, y: F.when(x > 0, x * F.log(x / y)).otherwise(0.0)
+    # Chernoff's bound on the chance of such a rate or a higher one.
+    surprise = weight * (term(rate, mean) + term(1 - rate, 1 - mean))
+    return (rate > mean) & (surprise > math.log(max(hosts, 1) / chance))
+
+
+def host_rates(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Documents, failures, the shrunk failure rate and the verdict ``host_failed`` of each host.
 
     The prior's mean and strength are those of a beta distribution with the
     mean and variance of the hosts' own rates.
@@ -123,14 +153,17 @@ def host_rates(measured: DataFrame) -> DataFrame:
         "quality-hosts",
     )
     rate = F.col("host_failures") / F.col("host_docs")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
+    sums = [F.sum("host_docs"), F.sum("host_failures"), F.sum(rate * F.col("host_failures")), F.count("*")]
+    mean, variance, docs, failures, squares, count = hosts.agg(F.avg(rate), F.var_pop(rate), *sums).first()
     mean, variance = mean or 0.0, variance or 0.0
     spread = mean * (1 - mean)
     # Hosts that all behave alike say as much about each other as this many documents.
     strength = min(spread / variance - 1, 1000.0) if variance > 0 else 1000.0
     strength = max(strength, 1.0)
-    return hosts.withColumn(
-        "host_failure_rate", (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
+    shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
+    stands_out = _stands_out(docs or 0, failures or 0, squares or 0.0, count, rules.host_chance)
+    return hosts.select(
+        "*", shrunk.alias("host_failure_rate"), ((shrunk > rules.max_host_failure) | stands_out).alias("host_failed")
     )
 
 
@@ -141,11 +174,11 @@ def judge(
     text_col: str = "text",
     host_col: str = "source",
 ) -> DataFrame:
-    """Measures and verdict of every document: ``kept`` is false if a base rule or its host fails."""
+    """Measures and verdict of every document: ``kept`` is false if any rule or its host fails."""
     measured = saved(measure(docs, rules, id_col, text_col, host_col), "quality-measures")
-    rates = host_rates(measured).select("host", "host_failure_rate")
-    good_host = F.coalesce(F.col("host_failure_rate") <= rules.max_host_failure, F.lit(True))
-    return measured.join(rates, "host", "left").withColumn("kept", ~F.col("base_failed") & good_host)
+    rates = host_rates(measured, rules).select("host", "host_failure_rate", "host_failed")
+    bad_host = F.coalesce("host_failed", F.lit(False))
+    return measured.join(rates, "host", "left").withColumn("kept", ~F.col("rule_failed") & ~bad_host).drop("host_failed")
 
 
 def keep_good(

@@ -42,6 +42,26 @@ def test_hosts_are_judged_by_shrunk_rates(spark, docs):
     assert kept == {*range(60), 201, 300}
 
 
+def test_symbols_and_repeated_lines_reject_a_text(spark, docs):
+    lines = [prose(i, 3) for i in range(8)]
+    texts = [prose(1, 30), prose(2, 30) + " #$%" * 12, "\n".join(["ka lo", *lines[:2], "ka lo", "ka lo", "ka lo", "ka lo"])]
+    rows = {r["doc_id"]: r for r in quality.judge(docs(texts), quality.QualityRules(max_repeated_percent=100)).collect()}
+    assert not any(r["base_failed"] for r in rows.values())
+    assert [rows[i]["kept"] for i in range(3)] == [True, False, False]
+
+
+def test_a_host_unlike_all_others_is_rejected(spark, docs):
+    def host(number, failing, size=50):
+        texts = ["too short"] * failing + [prose(size * number + i, 20) for i in range(size - failing)]
+        return docs(texts, range(size * number, size * (number + 1)), f"h{number}.test")
+
+    table = host(0, 30)
+    for number in range(1, 10):
+        table = table.union(host(number, 2 + number % 4))
+    kept = {r["doc_id"] // 50 for r in quality.keep_good(table).collect()}
+    assert kept == set(range(1, 10))
+
+
 def test_kept_rows_keep_their_columns(spark, docs):
     table = docs([prose(1, 30), None, prose(1, 30)], [1, 2, 1])
     out = quality.keep_good(table)
