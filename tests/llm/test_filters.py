@@ -82,6 +82,9 @@ PRIVATE = [
     (None, []),
     ("", []),
     ("a@b.c_d@e.f", ["email:0:5", "email:5:11"]),
+    ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", ["iban:0:29"]),
+    ("AT61 1904 3002 3457 3201 100 EUR", ["iban:0:24"]),
+    ("BE68539007547034 DE89370400440532013000 OK", ["iban:0:16", "iban:17:39"]),
 ]
 
 
@@ -91,6 +94,7 @@ def test_personal_data_is_found_and_masked(spark, docs):
         assert [f"{s['kind']}:{s['start']}:{s['end']}" for s in row["spans"]] == PRIVATE[row["doc_id"]][1]
     masked = {r["doc_id"]: r["text"] for r in personal.mask(table).collect()}
     assert masked[0] == "write to [EMAIL] or x@y" and masked[8] is None and masked[5] == PRIVATE[5][0]
+    assert masked[11] == "[IBAN] BIC CAIXESBB"
     assert personal.mask(table).columns == table.columns
     assert all(not r["spans"] for r in personal.find(personal.mask(table)).collect())
 
