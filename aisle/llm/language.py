@@ -40,11 +40,12 @@ _CHUNK_CHARS = 2 << 20
 def labelled_samples(
     labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS, text_col: str = "text", lang_col: str = "lang"
 ) -> dict[str, str]:
-    """Labelled text by language: the starts of the texts whose hashes are smallest."""
+    """Labelled text by language: the different starts of texts whose hashes are smallest."""
     rows = labelled.select(
         F.col(lang_col).alias("lang"), F.substring(F.col(text_col).cast("string"), 1, chars).alias("text")
     ).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    ranked = rows.withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
+    # Copies have equal hashes and would fill the sample with one text.
+    ranked = rows.distinct().withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
     found: dict[str, list[str]] = {}
     for row in ranked.filter(F.col("n") <= texts).orderBy("lang", "n").collect():
         found.setdefault(row["lang"], []).append(row["text"])

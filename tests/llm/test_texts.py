@@ -36,6 +36,13 @@ def test_languages_of_held_out_texts(spark, sf):
     assert right.agg(F.avg("r")).first()[0] > 0.98
 
 
+def test_copies_do_not_fill_the_labelled_sample(spark, docs):
+    texts = [prose(i, 8) for i in range(80)]
+    samples = language.labelled_samples(docs(texts * language.SAMPLE_TEXTS))
+    learned = samples["en"].split("\n")
+    assert len(learned) == len(set(learned)) == language.SAMPLE_TEXTS
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     texts = [None, "", "12 !?", "ka lo mi", "x" * 5000]
     rows = {r["doc_id"]: r for r in language.detect(docs(texts), {"aa": "ka lo mi ter", "bb": "zzz qqq"}).collect()}
