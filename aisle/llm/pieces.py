@@ -67,6 +67,8 @@ class Pieces:
         log-weight of all segmentations from the place on.
         """
         found = self._words.get(word)
+        if found is None and len(word) > _LONGEST_KEPT:
+            return self._cut(word)
         if found is None:
             if len(self._words) >= self.max_words:
                 self._words.clear()
@@ -105,13 +107,14 @@ class Pieces:
 
 # No piece holds a space after another character: words are cut independently.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_LONGEST_WORD = 64
+# Longer runs, such as text without spaces, hardly come again and are not remembered.
+_LONGEST_KEPT = 64
 
 
 def _words(text: str) -> list[str]:
-    """A text's words as pieces see them; very long ones are cut, as no piece is nearly so long."""
+    """A text's words as pieces see them."""
     marked = SPACE + text.replace(" ", SPACE) if text else ""
-    return [w[i : i + _LONGEST_WORD] for w in _WORDS.findall(marked) for i in range(0, len(w), _LONGEST_WORD)]
+    return _WORDS.findall(marked)
 
 
 def _gumbel(rng: random.Random) -> float:

@@ -91,6 +91,23 @@ def test_segmentations_are_drawn_by_weight(tokenizer_dir):
         assert abs(n / runs - odds[ids]) < 0.04 and abs(estimated[ids] - odds[ids]) < 0.04
 
 
+def test_long_runs_are_one_lattice(tokenizer_dir):
+    model = pieces.Pieces(f"{tokenizer_dir}/{pieces.MODEL_FILE}", 1.0)
+    run = "thequickbrownfoxandtheothers" * 6
+    own = model.processor.encode(run, out_type=str)
+    assert "".join(own) == pieces.SPACE + run
+    at = 0
+    for piece in own:
+        word, start = next((w, at - first) for w, first in _placed(pieces._words(run)) if first <= at < first + len(w))
+        assert start + len(piece) in [end for end, _, _ in model.places(word)[start][0]]
+        at += len(piece)
+
+
+def _placed(words):
+    """Each word with its first place in the text."""
+    return [(word, sum(map(len, words[:i]))) for i, word in enumerate(words)]
+
+
 def test_segmentations_decode_to_their_text(spark, docs, tokenizer_dir):
     path = f"{tokenizer_dir}/{pieces.MODEL_FILE}"
     texts = [None, "", "a", "  two  spaces ", "line\n\ttab é 😀", prose(1, 80), "x" * 500]
