@@ -35,7 +35,7 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-_BATCH_ROWS = 2000
+_BATCH_ROWS = 200
 
 
 class Pieces:
@@ -232,11 +232,11 @@ def sample(
     return read.mapInArrow(drawn, schema)
 
 
-def sampled_turns(spark, base_dir: str) -> DataFrame:
-    """Three sampled segmentations of every turn of ``conversations``, and whether each decodes to its text."""
+def sampled_documents(spark, base_dir: str) -> DataFrame:
+    """Three sampled segmentations of every row of ``documents``, and whether each decodes to its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    turns = spark.read.parquet(f"{base_dir}/conversations.parquet").withColumn("said", F.coalesce("text", F.lit("")))
-    found = sample(turns, path, ["conv_id", "turn", "said"])
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = sample(docs, path, ["doc_id", "text"])
     return found.select(
-        "conv_id", "turn", "sample", "ids", "log_probability", "inclusion", (decode(F.col("ids"), path) == F.col("said")).alias("decodes")
+        "doc_id", "sample", "ids", "log_probability", "inclusion", (decode(F.col("ids"), path) == F.col("text")).alias("decodes")
     )

@@ -122,6 +122,12 @@ def test_segmentations_decode_to_their_text(spark, docs, tokenizer_dir):
     assert all(r["back"] == r["text"] for r in plain.collect())
 
 
+def test_every_document_is_segmented(spark, docs, tmp_path, tokenizer_dir):
+    docs([prose(1, 60), None, prose(2, 400)]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = pieces.sampled_documents(spark, str(tmp_path)).collect()
+    assert Counter(r["doc_id"] for r in rows) == {0: 3, 1: 1, 2: 3} and all(r["decodes"] for r in rows)
+
+
 def test_word_tokens_equal_those_of_whole_texts(tokenizer_dir):
     path = f"{tokenizer_dir}/{packing.TOKENIZER_FILE}"
     mine, whole = packing.WordTokenizer(path), Tokenizer.from_file(path)
