@@ -5,7 +5,9 @@ Hilbert curve, which keeps most near vectors near.  Several curves, each with
 directions and a shift of its own, make up for the neighbours that one curve
 parts.  Every curve is cut at quantiles into ranges of equally many vectors; a
 query looks through its own range and those around it, and the best of all
-curves are ranked by their exact cosine.
+curves are ranked by their exact cosine.  Both the vectors of a range and its
+queries are dealt into groups of bounded size, so that no task grows with the
+input, however many vectors lie in one place.
 
 Defined cases: vectors that are null, zero, of another length than most, or
 hold null or non-finite numbers take no part; of equal vectors, those with the
@@ -26,8 +28,11 @@ from pyspark.sql import functions as F
 
 from aisle.llm.tables import saved
 
-# Vectors that one task compares with its queries at a time.
+# Vectors, and queries, that one group holds on average at most.
 GROUP_ROWS = 4096
+# Pairs that are compared at a time, and those of them whose exact cosine is taken at a time.
+_BLOCK_PAIRS = 1 << 20
+_EXACT_PAIRS = 1 << 14
 _TIE = 1e-12
 
 
@@ -127,6 +132,53 @@ def _on_curves(keyed: DataFrame, cuts: list[list[int]]) -> DataFrame:
     return curve.select("vec_id", "vector", "curve", F.size(below).alias("range"))
 
 
+def _dealt(rows: DataFrame, ranges: int) -> tuple[DataFrame, Column]:
+    """``rows`` with a ``part`` of their range, and the number of parts of each range as a column.
+
+    A range has as many parts as its own rows need.
+    """
+    parts: dict[int, list[int]] = {}
+    for curve, place, count in rows.groupBy("curve", "range").count().collect():
+        parts.setdefault(curve, [1] * ranges)[place] = -(-count // GROUP_ROWS)
+    listed = F.array(*[F.array(*[F.lit(n) for n in parts.get(c, [1] * ranges)]) for c in range(max(parts, default=0) + 1)])
+    number = F.get(F.get(listed, F.col("curve")), F.col("range"))
+    return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), number).cast("int")), number
+
+
+def _groups(among: DataFrame, asked: DataFrame, ranges: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``group`` and ``query_group``, so that every part of a range's vectors meets every part of its queries."""
+    among, groups = _dealt(among, ranges)
+    asked, query_groups = _dealt(asked, ranges)
+    each = lambda number: F.explode(F.sequence(F.lit(0), number - 1))
+    return (
+        among.withColumnRenamed("part", "group").withColumn("query_group", each(query_groups)),
+        asked.withColumnRenamed("part", "query_group").withColumn("group", each(groups)),
+    )
+
+
+def best_pairs(
+    asking: np.ndarray, left: np.ndarray, others: np.ndarray, right: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and cosines of the ``k`` best others of each query; of equal ones, the smallest ids."""
+    kept = [(asking[:0], others[:0], np.zeros(0))]
+    step = max(_BLOCK_PAIRS // max(len(others), 1), 1)
+    most = min(k, len(others))
+    for start in range(0, len(asking) if most else 0, step):
+        ids, vectors = asking[start : start + step], left[start : start + step]
+        near = vectors @ right.T
+        near[ids[:, None] == others[None, :]] = -np.inf
+        last = np.partition(near, -most, axis=1)[:, -most]
+        # Which of equal scores is kept must not hang on rounding.
+        q, c = np.nonzero((near >= last[:, None] - _TIE) & np.isfinite(near))
+        pairs = [slice(i, i + _EXACT_PAIRS) for i in range(0, len(q), _EXACT_PAIRS)]
+        scores = np.concatenate([np.zeros(0), *[(vectors[q[p]] * right[c[p]]).sum(axis=1) for p in pairs]])
+        order = np.lexsort((others[c], -scores, q))
+        q, c, scores = q[order], c[order], scores[order]
+        best = np.arange(len(q)) - np.searchsorted(q, q) < k
+        kept.append((ids[q[best]], others[c[best]], scores[best]))
+    return tuple(np.concatenate(column) for column in zip(*kept))
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -143,16 +195,12 @@ def nearest(
     candidates = saved(candidates, "neighbours-candidates")
     shares = [i / curves.ranges for i in range(1, curves.ranges)]
     quantiles = [F.percentile_approx(F.get("keys", F.lit(c)), shares, 10_000) for c in range(curves.number)]
-    *cuts, count = candidates.agg(*quantiles, F.count("*")).first()
-    cuts = [c or [] for c in cuts]
-    # Large ranges are dealt into several groups, each of which sees all queries of the range.
-    groups = count // (curves.ranges * GROUP_ROWS) + 1
-    among = _on_curves(candidates, cuts).withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
+    cuts = [c or [] for c in candidates.agg(*quantiles).first()]
+    among = _on_curves(candidates, cuts)
     asked = _on_curves(keyed.filter(is_query), cuts)
     first, last = F.greatest(F.col("range") - curves.around, F.lit(0)), F.least(F.col("range") + curves.around, F.lit(curves.ranges - 1))
-    asked = asked.withColumn("range", F.explode(F.sequence(first, last))).withColumn(
-        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))
-    )
+    asked = asked.withColumn("range", F.explode(F.sequence(first, last)))
+    among, asked = _groups(among, asked, curves.ranges)
 
     def ranked(queries: pa.Table, found: pa.Table) -> pa.Table:
         ids = [np.zeros(0, dtype=np.int64)] * 2
@@ -160,15 +208,10 @@ def nearest(
         if queries.num_rows and found.num_rows:
             asking, others = queries.column("vec_id").to_numpy(), found.column("vec_id").to_numpy()
             left, right = (_scaled(_matrix(t.column("vector").combine_chunks())) for t in (queries, found))
-            near = left @ right.T
-            near[asking[:, None] == others[None, :]] = -np.inf
-            last = np.partition(near, -min(k, len(others)), axis=1)[:, -min(k, len(others))]
-            # Which of equal scores is kept must not hang on rounding.
-            q, c = np.nonzero((near >= last[:, None] - _TIE) & np.isfinite(near))
-            ids, scores = [asking[q], others[c]], (left[q] * right[c]).sum(axis=1)
+            *ids, scores = best_pairs(asking, left, others, right, k)
         return pa.table({"query_id": ids[0], "vec_id": ids[1], "score": scores})
 
-    by = ["curve", "range", "group"]
+    by = ["curve", "range", "group", "query_group"]
     pairs = asked.groupBy(*by).cogroup(among.groupBy(*by)).applyInArrow(ranked, "query_id long, vec_id long, score double")
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -125,3 +125,21 @@ def test_copies_and_odd_vectors(spark):
     ids = {q: [r["vec_id"] for r in got if r["query_id"] == q] for q in (0, 3, 39, 100, 200)}
     assert ids == {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5], 39: [0, 1, 2, 3, 4], 100: [], 200: [0, 1, 2, 3, 4]}
     assert neighbours.nearest(_vectors(spark, []), F.lit(True)).collect() == []
+
+
+def test_crowded_ranges_are_dealt_into_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 100)
+    crowd = spark.range(3000).selectExpr("id as vec_id", "0 as curve", "if(id < 2000, 1, 2) as range")
+    among, asked = neighbours._groups(crowd, crowd.filter("vec_id % 4 = 0"), 3)
+    by = ["range", "group", "query_group"]
+    for table in (among, asked):
+        assert table.groupBy(*by).count().agg({"count": "max"}).first()[0] < 200
+    met = asked.alias("q").join(among.alias("v"), by)
+    assert met.count() == met.select("q.vec_id", "v.vec_id").distinct().count() == 500 * 2000 + 250 * 1000
+
+
+def test_equal_cosines_give_no_more_than_k_pairs():
+    vectors = np.ones((500, 4)) / 2
+    ids = np.arange(500)
+    asking, found, scores = neighbours.best_pairs(ids[:50], vectors[:50], ids, vectors, 3)
+    assert len(asking) == 150 and found[:6].tolist() == [1, 2, 3, 0, 2, 3] and (scores == 1).all()
