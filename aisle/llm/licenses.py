@@ -9,7 +9,9 @@ probability.
 
 Only windows that hold a telling word are hashed.  The telling words of a notice
 are so many that a window without any of them lacks too many shingles to match,
-so this loses nothing.  All of it runs as DataFrame expressions.
+so this loses nothing.  Notices of fewer than five words, and the names and
+titles by which texts refer to common licences, are sought as whole word
+sequences instead.  All of it runs as DataFrame expressions.
 
 Defined cases: words are runs of letters and digits in lower case; a null text
 has none; repeated rows are scanned each; of several places of a notice in a
@@ -49,6 +51,58 @@ NOTICES = {
     ),
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "BSD conditions": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met"
+    ),
+    "ISC permission": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "All rights reserved": "All rights reserved.",
+}
+
+
+def _gnu(kind: str, short: str, version: str) -> tuple[str, ...]:
+    name = f"GNU {kind}General Public License"
+    return (
+        f"{name} version {version}",
+        f"{name} v{version}",
+        f"{name} as published by the Free Software Foundation, either version {version} of the License",
+        f"{name} as published by the Free Software Foundation, version {version}",
+        f"{short} version {version}",
+        f"{short}v{version}",
+        f"{short}-{version}",
+    )
+
+
+def _creative_commons(name: str, short: str) -> tuple[str, ...]:
+    return f"Creative Commons {name} 4.0", f"CC {short} 4.0", f"creativecommons.org/licenses/{short}/4.0"
+
+
+# Names and titles of licences; full texts begin with their title or hold the phrase given here.
+FORMS = {
+    "MIT": ("MIT License", "MIT Licence"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "BSD-3-Clause": (
+        "BSD 3-Clause",
+        "3-Clause BSD",
+        "New BSD License",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+    ),
+    "BSD": ("BSD License",),
+    "ISC": ("ISC License",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "GPL-2.0": _gnu("", "GPL", "2"),
+    "GPL-3.0": _gnu("", "GPL", "3"),
+    "LGPL-2.1": _gnu("Lesser ", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "LGPL", "3"),
+    "AGPL-3.0": _gnu("Affero ", "AGPL", "3"),
+    "CC-BY-4.0": _creative_commons("Attribution", "BY"),
+    "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
+    "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero", "creativecommons.org/publicdomain/zero/1.0"),
 }
 
 
@@ -94,21 +148,49 @@ def _bands(shingles: Column, number: int) -> Column:
     )
 
 
+def _sequences(docs: DataFrame, sought: list[tuple[str, list[str]]], id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, row_key, license, containment, first)`` of each text that holds all words of a notice in a row."""
+    text = F.lower(F.col(text_col).cast("string"))
+    # Two words in a row tell most texts without any notice apart.
+    starts = "|".join(sorted({r"[^\p{L}\p{N}]+".join(words[:2]) for _, words in sought}))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    read = docs.filter(text.rlike(starts)).select(
+        F.col(id_col).alias("doc_id"),
+        row_key(id_col, text_col).alias("row_key"),
+        F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")).alias("line"),
+    )
+    places = F.array(
+        *[F.struct(F.lit(name).alias("license"), F.instr("line", f" {' '.join(w)} ").alias("at")) for name, w in sought]
+    )
+    found = read.select("doc_id", "row_key", "line", F.explode(F.filter(places, lambda p: p["at"] > 0)).alias("found"))
+    before = F.substring(F.col("line"), F.lit(1), F.col("found.at"))
+    first = F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1
+    return found.select("doc_id", "row_key", "found.license", F.lit(1.0).alias("containment"), first.alias("first"))
+
+
 def scan(
     docs: DataFrame,
     notices: Mapping[str, str] = NOTICES,
     containment: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    forms: Mapping[str, tuple[str, ...]] = FORMS,
 ) -> DataFrame:
     """``(doc_id, license, containment, first_word)`` for every notice found in a text.
 
-    ``first_word`` counts the words before the window that holds the notice.
+    ``first_word`` counts the words before the window that holds the notice, or
+    before the notice itself if it was sought as a whole.
     """
     spark = docs.sparkSession
     sought = {name: _plain_words(text) for name, text in notices.items()}
-    if any(len(words) < SHINGLE_WORDS for words in sought.values()):
-        raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
+    whole = [(name, words) for name, words in sought.items() if 0 < len(words) < SHINGLE_WORDS]
+    whole += [(name, _plain_words(form)) for name, listed in forms.items() for form in listed]
+    sought = {name: words for name, words in sought.items() if len(words) >= SHINGLE_WORDS}
+    sequences = _sequences(docs, whole, id_col, text_col) if whole else None
+    if not sought:
+        if sequences is None:
+            raise ValueError("no notice to look for")
+        return _best(sequences)
     telling = sorted(set().union(*[telling_words(words, containment) for words in sought.values()]))
     # Windows start at every step; one of them holds any run as long as the notice.
     steps = {len(words): max(len(words) // 2, 1) for words in sought.values()}
@@ -160,10 +242,16 @@ def scan(
     # The notices are a fixed list of a few lines.
     met = windows.join(F.broadcast(templates), ["length", "entry"])
     share = F.size(F.array_intersect("sought", "shingles")) / F.size("sought")
+    similar = met.select("doc_id", "row_key", "license", share.alias("containment"), "first").filter(
+        F.col("containment") >= containment
+    )
+    return _best(similar.unionByName(sequences) if sequences is not None else similar)
+
+
+def _best(found: DataFrame) -> DataFrame:
+    """The best place of each notice in each text."""
     return (
-        met.withColumn("containment", share)
-        .filter(F.col("containment") >= containment)
-        .groupBy("doc_id", "row_key", "license")
+        found.groupBy("doc_id", "row_key", "license")
         .agg(F.max(F.struct("containment", (-F.col("first")).alias("back"))).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("first_word"))
     )

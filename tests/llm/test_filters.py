@@ -120,3 +120,27 @@ def test_notices_with_changes(spark, docs):
     many[5::6] = ["changed"] * len(many[5::6])
     got = licenses.scan(docs([" ".join(few), " ".join(many), None, "license", prose(3, 100)])).collect()
     assert [(r["doc_id"], r["license"]) for r in got] == [(0, "MIT permission")] and 0.8 <= got[0]["containment"] < 1
+
+
+# Made-up texts that name a licence, as their authors might.
+NAMED = {
+    "Licensed under the MIT License": {"MIT"},
+    "Text: CC BY 4.0": {"CC-BY-4.0"},
+    "shared as CC BY-SA 4.0, see there": {"CC-BY-SA-4.0"},
+    "(c) A. Nobody. All rights reserved.": {"All rights reserved"},
+    "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007": {"AGPL-3.0"},
+    "under the GNU Lesser General Public License v2.1": {"LGPL-2.1"},
+    "subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+    "CC0 1.0 Universal": {"CC0-1.0"},
+    "ISC License": {"ISC"},
+    "BSD 3-Clause": {"BSD-3-Clause"},
+    "all rights are reserved by the MIT": set(),
+}
+
+
+def test_licences_are_found_by_name(spark, docs):
+    texts = list(NAMED)
+    found = {text: set() for text in texts}
+    for row in licenses.scan(docs([f"ka lo {text}" for text in texts])).collect():
+        found[texts[row["doc_id"]]].add(row["license"])
+    assert found == NAMED
