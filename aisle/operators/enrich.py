@@ -187,6 +187,17 @@ def latest_state(state: DataFrame) -> DataFrame:
     return kept.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def best_state(state: DataFrame) -> DataFrame:
+    """The saved record that counts for each product id: the last ``ok`` one, else the last.
+
+    So a look-up that fails later never hides details found before.
+    """
+    found = F.coalesce(F.col("enrich_status") == "ok", F.lit(False)).cast("int")
+    w = Window.partitionBy("product_id").orderBy(found.desc(), F.col("batch_id").desc(), F.col("pos").desc())
+    kept = state.filter(F.length("product_id") > 0)
+    return kept.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def pending_products(keyed: DataFrame, state: DataFrame) -> DataFrame:
     """Products with an id that appears in no saved state record, of any batch or status."""
     # Distinct first: the map-side partial aggregation collapses a product saved

@@ -1,8 +1,8 @@
 """Incremental ingestion of listing pages with Structured Streaming.
 
-Every micro-batch extracts and validates the items of its pages and appends the
-earliest row of each product URL among them.  Reading the table keeps the
-earliest row of all batches, so the first capture of a URL wins, in whatever
+Every micro-batch extracts and validates the items of its pages and saves the
+earliest row of each product URL among them.  Merging batches and reading the
+table keep the earliest row of all, so the first capture of a URL wins, in whatever
 batches the pages came.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisle.operators import listings
-from aisle.streaming.batches import landed_pages, save_batches
+from aisle.streaming.batches import landed_pages, read_batches, save_batches
 
 OUTPUT_COLUMNS = [*listings.PRODUCT_COLUMNS, "captured_at"]
 
@@ -38,9 +38,9 @@ def ingest_listings(
 ) -> None:
     """Append the products of every page file landed since the last run, then stop."""
     pages = landed_pages(spark, landing_dir, max_files_per_trigger)
-    save_batches(pages, first_arrivals, out_dir, checkpoint_dir)
+    save_batches(pages, first_arrivals, _earliest, out_dir, checkpoint_dir)
 
 
 def read_products(spark: SparkSession, out_dir: str) -> DataFrame:
     """The products that the stream has found so far, one row per source and URL."""
-    return _earliest(spark.read.parquet(out_dir))
+    return _earliest(read_batches(spark, out_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.operators import listings
-from aisle.streaming.batches import landed_pages, save_batches
+from aisle.streaming.batches import landed_pages, read_batches, save_batches
 
 
 def summarise_prices(captures: DataFrame) -> DataFrame:
@@ -29,6 +29,13 @@ def summarise_prices(captures: DataFrame) -> DataFrame:
     )
 
 
+def _combined(summaries: DataFrame) -> DataFrame:
+    """One summary per product URL from those of different captures."""
+    return summaries.groupBy("product_url").agg(
+        F.sum("captures").alias("captures"), F.max("last").alias("last"), F.min("lowest").alias("lowest")
+    )
+
+
 def track_prices(
     spark: SparkSession,
     landing_dir: str,
@@ -39,17 +46,12 @@ def track_prices(
     """Bring the price table up to date with every capture landed since the last run, then stop."""
     pages = landed_pages(spark, landing_dir, max_files_per_trigger)
     captures = pages.dropDuplicates(["source", "file_name", "captured_at"])
-    save_batches(captures, summarise_prices, out_dir, checkpoint_dir)
+    save_batches(captures, summarise_prices, _combined, out_dir, checkpoint_dir)
 
 
 def read_prices(spark: SparkSession, out_dir: str) -> DataFrame:
     """The price table: each product's captures, latest price and lowest price, and since when it is the lowest."""
-    prices = (
-        spark.read.parquet(out_dir)
-        .groupBy("product_url")
-        .agg(F.sum("captures").alias("captures"), F.max("last").alias("last"), F.min("lowest").alias("lowest"))
-    )
-    return prices.select(
+    return _combined(read_batches(spark, out_dir)).select(
         "product_url",
         "captures",
         F.col("last.sale_price").alias("last_price"),

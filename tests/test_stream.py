@@ -11,7 +11,10 @@ import tempfile
 import brute
 from pyspark.sql import functions as F
 
-from aisle.streaming.batches import PAGE_SCHEMA
+from aisle.operators import search
+from aisle.operators.catalog import conform_catalog
+from aisle.streaming.batches import PAGE_SCHEMA, covering, read_batches, save_batches
+from aisle.streaming.facet_stream import read_facets, track_facets
 from aisle.streaming.listing_stream import ingest_listings, read_products
 from aisle.streaming.price_stream import read_prices, track_prices
 
@@ -108,3 +111,42 @@ def test_price_table_does_not_depend_on_arrival(spark, sf):
         assert (row["last_seen"], row["last_price"]) == (last[0], last[2])
         assert (row["lowest_price"], row["lowest_since"]) == lowest
         assert row["at_lowest"] == (last[2] == lowest[0])
+
+
+def test_few_summaries_cover_all_batches():
+    for batches in range(1, 1300):
+        parts = sorted(covering(batches), key=lambda part: part[1])
+        assert [b for size, last in parts for b in range(last - size + 1, last + 1)] == list(range(batches))
+        assert len(parts) <= 27
+    assert covering(1000) == [(1000, 999)] and len(covering(999_999)) == 54
+
+
+def test_merged_batches_keep_every_row(spark):
+    root = tempfile.mkdtemp(prefix="aisle-merge-")
+    sums = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    for day in range(2):
+        for i in range(5):
+            spark.range(day * 50 + i * 10, day * 50 + i * 10 + 10).selectExpr("id % 3 AS k", "id AS n").coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = spark.readStream.schema("k long, n long").option("maxFilesPerTrigger", "1").parquet(f"{root}/landing")
+        save_batches(stream, sums, sums, f"{root}/out", f"{root}/checkpoint", merge=3)
+    parts = read_batches(spark, f"{root}/out", merge=3)
+    assert {f.split("/out/")[1].rsplit("/", 1)[0] for f in parts.inputFiles()} == {"batches=9/last=8", "batches=1/last=9"}
+    assert {r["k"]: r["n"] for r in sums(parts).collect()} == {k: sum(range(k, 100, 3)) for k in range(3)}
+
+
+def test_facets_follow_the_records(spark, sf):
+    root = tempfile.mkdtemp(prefix="aisle-facets-")
+    records = spark.read.parquet(f"{sf}/catalog_records.parquet")
+    for part in (1, 0):
+        records.filter(F.col("record_id") % 2 == part).write.mode("append").parquet(f"{root}/landing")
+        for _ in range(2):
+            track_facets(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint")
+    found = {(r["part"], r["value"]): r["records"] for r in read_facets(spark, f"{root}/out").collect()}
+    want = {}
+    for row in conform_catalog(records).select("product_category", "nutrition", search.present_allergens(F.col("allergies")).alias("a")).collect():
+        values = {("category", row["product_category"] or "Other")}
+        values |= {("allergen", a) for a in row["a"] if a is not None}
+        values |= {("nutrient", k) for k in row["nutrition"] or {} if k != "Výživové údaje na"}
+        for value in values:
+            want[value] = want.get(value, 0) + 1
+    assert found == want
