@@ -40,13 +40,14 @@ def fold_text(catalog: DataFrame) -> DataFrame:
     return catalog.select("record_id", fold(F.col("item_name")).alias("folded_name"))
 
 
-def _terms(text: str | None) -> list[str]:
+def search_terms(text: str | None) -> list[str]:
+    """The folded terms of a search text, which white space separates."""
     return [fold_python(t) for t in (text or "").lower().split()]
 
 
 def name_predicate(text: str | None) -> Column:
     """Every whitespace-separated term, folded, occurs in the folded name."""
-    terms = _terms(text)
+    terms = search_terms(text)
     if not terms:
         return F.lit(True)
     folded = fold(F.col("item_name"))

@@ -13,15 +13,18 @@ order wherever it is stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle import config as C
-from aisle.operators import display, listings, search
+from aisle.operators import display, listings, name_index, search
 from aisle.operators.catalog import number_rows, source_rank
 from aisle.operators.search import SearchRequest
 from aisle.plans.catalog_jobs import stored_catalog as conformed
 from aisle.plans.listing_jobs import products_of
+from aisle.session import new_output_dir
 from aisle.sources.tables import read_table
 
 # Example requests used as parameter defaults.
@@ -374,3 +377,22 @@ OFFER_SUMMARY_SQL = _over_catalog(
 # fold_text: lower case with accents removed.  DuckDB's strip_accents drops the
 # same combining marks as NFD folding for the letters of product names.
 FOLD_TEXT_SQL = _over_catalog("SELECT record_id, strip_accents(lower(item_name)) AS folded_name FROM catalog")
+
+
+# Searches that a shop's staff repeat: a text in the name, and a phrase to keep out of the ingredients.
+FREQUENT_SEARCHES = (("POLO mleko", None), ("zlata louka", "palmový olej"), ("ýr", None), ("1 kg", "CUKR"))
+
+
+def search_saved_index(
+    spark: SparkSession,
+    base_dir: str,
+    searches: Sequence[name_index.Search] = FREQUENT_SEARCHES,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """The matches of many searches, from a saved index of the catalog's names.
+
+    The index at ``index_dir`` is brought up to date first; without it, a new one is made.
+    """
+    path = index_dir or new_output_dir(spark, "name_index")
+    name_index.add_records(stored_catalog(spark, base_dir), path)
+    return name_index.search_index(spark, path, searches)
