@@ -17,7 +17,6 @@ result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,8 +31,8 @@ SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 512
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 256
+_PARTS = 64
 _CHUNK_CHARS = 2 << 20
 
 
@@ -45,9 +44,12 @@ def labelled_samples(
         F.col(lang_col).alias("lang"), F.substring(F.col(text_col).cast("string"), 1, chars).alias("text")
     ).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Copies have equal hashes and would fill the sample with one text.
-    ranked = rows.distinct().withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
+    order = [F.xxhash64("text"), "text"]
+    first = lambda rows, *by: rows.withColumn("n", F.row_number().over(W.partitionBy(*by).orderBy(*order))).filter(F.col("n") <= texts)
+    # A language may have most of the texts, so each is thinned in parts first.
+    parts = first(rows.distinct().withColumn("part", F.pmod(F.hash("text"), F.lit(_PARTS))), "lang", "part")
     found: dict[str, list[str]] = {}
-    for row in ranked.filter(F.col("n") <= texts).orderBy("lang", "n").collect():
+    for row in first(parts, "lang").orderBy("lang", "n").collect():
         found.setdefault(row["lang"], []).append(row["text"])
     return {lang: "\n".join(texts) for lang, texts in found.items()}
 
@@ -156,7 +158,7 @@ def _judged(texts: list[str | None], model: LanguageModel | None) -> tuple[list[
 
     rows, size = [], 0
     for i, text in enumerate(texts):
-        if text and _LETTER.search(text):
+        if text and any(map(str.isalpha, text)):
             rows.append(i)
             size += len(text) + _BLOCK
         if size >= _CHUNK_CHARS:

@@ -50,13 +50,16 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
+        # A token such as an end mark may stand anywhere, also within a word.
+        if any(token in text for token in self._added):
+            return self._whole(text)
         words = text.encode("utf-8", "replace").split()
         known = self._ids
         if len(known) > self.max_words:

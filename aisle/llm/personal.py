@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 # Characters before a span in which a context word counts.
 CONTEXT_CHARS = 40
+# Sizes of the parts in which long lists and long texts are worked on.
+_BLOCK = 256
+_PAGE_CHARS = 4096
 
 
 def _digits(value: Column) -> Column:
@@ -139,7 +142,43 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """All values before each place combined, from 0, and then all values: one more than there are.
+
+    A list grows by a copy for every entry, so it is built in blocks, and long
+    lists take little more time for each value than short ones.
+    """
+
+    def grown(start: Column, part: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v))))
+
+    last = F.floor((F.greatest(F.size(values), F.lit(1)) - 1) / _BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def joined(parts: Column) -> Column:
+        whole = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), combine))
+        inside = _let(
+            grown(F.lit(0), whole),
+            lambda starts: F.transform(parts, lambda part, b: F.slice(grown(starts[b], part), F.lit(2), F.lit(_BLOCK))),
+        )
+        return F.concat(F.array(F.lit(0)), F.flatten(inside))
+
+    return _let(blocks, joined)
+
+
+def _pages(text: Column) -> Column:
+    """The text in parts of equal length, so that a place in it is found without reading all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), F.lit(0))
+
+
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    """The text from one place to another."""
+    first = F.floor(start / _PAGE_CHARS).cast("int")
+    near = F.slice(pages, first + 1, F.floor(end / _PAGE_CHARS).cast("int") - first + 1)
+    return F.array_join(near, "").substr((start % _PAGE_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+
+def _spans_of(text: Column, pages: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind: ``(start, rank, end, kind, score)``."""
     pattern = F.lit(kind.pattern)
     # Each match with the text between it and the one before; their lengths add up to its place.
@@ -152,9 +191,7 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
     )
 
     def placed(found: Column) -> Column:
-        ends = F.aggregate(
-            found, F.array(F.lit(0)), lambda at, m: F.concat(at, F.array(F.element_at(at, -1) + m["step"]))
-        )
+        ends = _running(F.transform(found, lambda m: m["step"]), lambda a, b: a + b)
         return _let(
             ends,
             lambda at: F.transform(
@@ -169,7 +206,7 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
 
     def score(span: Column) -> Column:
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(text.substr(first + 1, span["start"] - first)).rlike(kind.context)
+        near = F.lower(_between(pages, first, span["start"])).rlike(kind.context)
         return F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, F.lit(CONTEXT_SCORE)).otherwise(0.0))
 
     scored = F.transform(
@@ -188,7 +225,9 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
 def find(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
     """``docs`` with the spans of personal data in each text, by start and then kind."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    spans = F.concat(*[_spans_of(text, kind, rank) for rank, kind in enumerate(KINDS)])
+    spans = _let(
+        _pages(text), lambda pages: F.concat(*[_spans_of(text, pages, kind, rank) for rank, kind in enumerate(KINDS)])
+    )
     # Every pattern needs a digit or an at sign, which most texts lack.
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
     return docs.withColumn(spans_col, F.when(text.rlike("[0-9@]"), F.array_sort(spans)).otherwise(none))
@@ -199,25 +238,21 @@ def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
     spans_col = "_aisle_spans"
     text = F.col(text_col)
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        pieces = F.array(
-            text.substr(done["at"] + 1, span["start"] - done["at"]), F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        )
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["out"], pieces)).otherwise(done["out"]).alias("out"),
+    def masked(pages: Column, done: Column) -> Column:
+        """The text before each span that starts behind all earlier ones, and its kind; then what is left."""
+        parts = F.transform(
+            F.col(spans_col),
+            lambda s, i: F.when(
+                s["start"] >= done[i],
+                F.concat(_between(pages, done[i], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]")),
+            ).otherwise(""),
         )
+        return F.concat(F.array_join(parts, ""), _between(pages, F.element_at(done, -1), F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate(
-        spans_col,
-        start,
-        step,
-        lambda done: F.concat(F.array_join(done["out"], ""), text.substr(done["at"] + 1, F.length(text))),
-    )
+    ends = _running(F.transform(F.col(spans_col), lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    changed = _let(_pages(text), lambda pages: _let(ends, lambda done: masked(pages, done)))
     found = find(docs, text_col, spans_col)
-    return found.withColumn(text_col, F.when(F.size(spans_col) > 0, masked).otherwise(text)).drop(spans_col)
+    return found.withColumn(text_col, F.when(F.size(spans_col) > 0, changed).otherwise(text)).drop(spans_col)
 
 
 def _listed(spans: Column) -> Column:

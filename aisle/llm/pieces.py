@@ -35,7 +35,7 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-_BATCH_ROWS = 200
+_BATCH_ROWS = 50
 
 
 class Pieces:
@@ -46,7 +46,8 @@ class Pieces:
     piece become the pieces of their bytes.
     """
 
-    max_words = 50_000
+    # Places of the words that are remembered; each takes about a kilobyte.
+    max_places = 60_000
 
     def __init__(self, path: str, sharpness: float):
         self.processor = SentencePieceProcessor(model_file=path)
@@ -58,7 +59,8 @@ class Pieces:
                 self._pieces[self.processor.id_to_piece(i)] = ((i,), weight)
         self._starts = {piece[:n] for piece in self._pieces for n in range(1, len(piece) + 1)}
         self._byte_weight = -sharpness * math.log1p(size)
-        self._words: dict[str, tuple] = {}
+        self._words: dict[str, list[tuple]] = {}
+        self._remembered = 0
 
     def places(self, word: str) -> list[tuple]:
         """For each place of a word its ways on: pieces, their shares, the log-shares of all others, and the total.
@@ -70,8 +72,10 @@ class Pieces:
         if found is None and len(word) > _LONGEST_KEPT:
             return self._cut(word)
         if found is None:
-            if len(self._words) >= self.max_words:
+            if self._remembered >= self.max_places:
                 self._words.clear()
+                self._remembered = 0
+            self._remembered += len(word)
             found = self._words[word] = self._cut(word)
         return found
 
@@ -204,9 +208,12 @@ def decode(ids: Column, path: str) -> Column:
 def sample(
     rows: DataFrame, path: str, key_cols: list[str], k: int = 3, sharpness: float = 1.0, text_col: str = "text"
 ) -> DataFrame:
-    """Key columns, ``sample`` from 1, ``ids``, ``log_probability`` and ``inclusion`` of each segmentation."""
+    """Key columns, then ``sample`` from 1, ``ids``, ``log_probability``, ``inclusion`` and ``decodes`` of each segmentation.
+
+    ``decodes`` tells whether the ids give back the text.
+    """
     schema = rows.select(*key_cols).schema.add("sample", T.IntegerType()).add("ids", T.ArrayType(T.IntegerType()))
-    schema = schema.add("log_probability", T.DoubleType()).add("inclusion", T.DoubleType())
+    schema = schema.add("log_probability", T.DoubleType()).add("inclusion", T.DoubleType()).add("decodes", T.BooleanType())
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path, sharpness)
@@ -214,17 +221,18 @@ def sample(
             for start in range(0, whole.num_rows, _BATCH_ROWS):
                 batch = whole.slice(start, _BATCH_ROWS)
                 found = [
-                    (row, n, *one)
+                    (row, n, *one, pieces.processor.decode(one[0]) == (text or ""))
                     for row, (text, seed) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
                     for n, one in enumerate(sampled(text or "", pieces, k, seed), 1)
                 ]
-                places, numbers, ids, log_probabilities, inclusions = zip(*found)
+                places, numbers, ids, log_probabilities, inclusions, decodes = zip(*found)
                 keys = batch.select(range(2, batch.num_columns)).take(pa.array(places))
                 columns = [
                     pa.array(numbers, pa.int32()),
                     pa.array(ids, pa.list_(pa.int32())),
                     pa.array(log_probabilities),
                     pa.array(inclusions),
+                    pa.array(decodes),
                 ]
                 yield pa.RecordBatch.from_arrays([*keys.columns, *columns], names=schema.names)
 
@@ -235,8 +243,4 @@ def sample(
 def sampled_documents(spark, base_dir: str) -> DataFrame:
     """Three sampled segmentations of every row of ``documents``, and whether each decodes to its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = sample(docs, path, ["doc_id", "text"])
-    return found.select(
-        "doc_id", "sample", "ids", "log_probability", "inclusion", (decode(F.col("ids"), path) == F.col("text")).alias("decodes")
-    )
+    return sample(spark.read.parquet(f"{base_dir}/documents.parquet"), path, ["doc_id"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -144,3 +145,24 @@ def test_licences_are_found_by_name(spark, docs):
     for row in licenses.scan(docs([f"ka lo {text}" for text in texts])).collect():
         found[texts[row["doc_id"]]].add(row["license"])
     assert found == NAMED
+
+
+def test_spans_and_masks_of_long_texts(spark, docs):
+    rng = random.Random(4)
+    # Made up for the test.
+    parts = ["a.b@c.test", "10.0.0.1", "+420 123 456 789", "call 555 123 4567", "4111 1111 1111 1111", "é😀", "ka lo", "1.2.3.4@x.test"]
+    texts = [" ".join(rng.choices(parts, k=rng.choice([1, 5, 40, 900]))) for _ in range(30)]
+    texts += [" ".join(["10.0.0.1"] * 40_000), "9" * 5000 + " a@b.test"]
+    table = docs(texts)
+    masked = {r["doc_id"]: r["text"] for r in personal.mask(table).collect()}
+    for row in personal.find(table).collect():
+        text, out, at = texts[row["doc_id"]], [], 0
+        for span in row["spans"]:
+            found = text[span["start"] : span["end"]]
+            assert ("@" in found) == (span["kind"] == "email") and found.strip() == found and found
+            if span["start"] >= at:
+                out += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
+            at = max(at, span["end"])
+        assert masked[row["doc_id"]] == "".join(out) + text[at:]
+        ips = [m for m in re.finditer(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", text) if all(int(x) < 256 for x in m[0].split("."))]
+        assert [(m.start(), m.end()) for m in ips] == [(s["start"], s["end"]) for s in row["spans"] if s["kind"] == "ip"]

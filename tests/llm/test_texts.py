@@ -44,7 +44,7 @@ def test_copies_do_not_fill_the_labelled_sample(spark, docs):
 
 
 def test_texts_without_letters_have_no_language(spark, docs):
-    texts = [None, "", "12 !?", "ka lo mi", "x" * 5000]
+    texts = [None, "", "12 !? ½ ² ① Ⅷ", "ka lo mi", "x" * 5000]
     rows = {r["doc_id"]: r for r in language.detect(docs(texts), {"aa": "ka lo mi ter", "bb": "zzz qqq"}).collect()}
     assert [rows[i]["lang_pred"] for i in range(4)] == ["und", "und", "und", "aa"]
     assert all(0 <= r["score"] <= 1 for r in rows.values())
@@ -131,12 +131,13 @@ def test_every_document_is_segmented(spark, docs, tmp_path, tokenizer_dir):
 def test_word_tokens_equal_those_of_whole_texts(tokenizer_dir):
     path = f"{tokenizer_dir}/{packing.TOKENIZER_FILE}"
     mine, whole = packing.WordTokenizer(path), Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     rng = random.Random(3)
     signs = "aB.,!é É'st́̌JKΣσςİıK가각 12\n\x1c ǅ😀-_<|>"
     for _ in range(4000):
         text = "".join(rng.choices(signs, k=rng.randint(0, 14)))
         assert np.frombuffer(mine.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    for text in ("ka <|endoftext|> lo", "lo<|startoftext|>ka <|ENDOFTEXT|>", "<|endoftext", "ka<|endoftext|>"):
+        assert np.frombuffer(mine.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_every_token_is_packed_once(spark, docs, tokenizer_dir):
@@ -160,3 +161,20 @@ def test_every_token_is_packed_once(spark, docs, tokenizer_dir):
             place += size
         assert place <= 256 and place & (place - 1) == 0
     assert packing.pack(docs(["a"]).limit(0), path, end_id=2).collect() == []
+
+
+def test_probabilities_equal_a_full_listing(tokenizer_dir):
+    model = pieces.Pieces(f"{tokenizer_dir}/{pieces.MODEL_FILE}", 1.0)
+    (word,) = pieces._words("theme")
+    places = model.places(word)
+
+    def listed(at):
+        if at == len(word):
+            return [((), 0.0)]
+        return [((*ids, *rest), own + weight) for end, ids, own in places[at][0] for rest, weight in listed(end)]
+
+    every = dict(listed(0))
+    total = math.log(sum(map(math.exp, every.values())))
+    drawn = pieces.sampled("theme", model, len(every) + 5, seed=1)
+    assert {tuple(ids): round(p, 9) for ids, p, _ in drawn} == {ids: round(w - total, 9) for ids, w in every.items()}
+    assert all(inclusion == 1 for _, _, inclusion in drawn)
