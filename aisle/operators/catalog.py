@@ -10,6 +10,8 @@ once more as JSON text so that its kinds keep the order they were written in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,7 +271,7 @@ def union_sources(records: DataFrame, source: str = "all") -> DataFrame:
     return number_rows(scanned, [F.col(c).asc() for c in ORDER_COLUMNS] + [F.col("record_id").asc()], "position")
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Add a 1-based row number in a total order, without a one-partition window.
 
     The rows are range-partitioned and sorted once, and saved with the number
@@ -277,11 +279,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     partitions and the numbered rows are read from that saved copy: a second
     sort may cut the ranges elsewhere.  There is one size per partition, so
     their running total is small.  ``order`` must be total (it ends with a
-    unique column).
+    unique column).  Only the columns in ``keep`` are saved and returned, all if
+    it is not given.
     """
+    columns = list(keep or df.columns)
     placed = checkpointed(
         df.orderBy(*order).select(
-            "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_inpart")
+            *columns, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_inpart")
         )
     )
     counts = placed.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_inpart").alias("_first"))
@@ -289,7 +293,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = placed.join(F.broadcast(offsets), "_pid")
     place = F.col("_offset") + F.col("_inpart") - F.col("_first") + 1
-    return numbered.select(*df.columns, place.cast("bigint").alias(name))
+    return numbered.select(*columns, place.cast("bigint").alias(name))
 
 
 def write_catalog(products: DataFrame, path: str) -> None:

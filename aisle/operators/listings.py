@@ -302,7 +302,7 @@ def items_of_captures(captures: DataFrame) -> DataFrame:
     return valid.withColumn("_rn", F.row_number().over(place)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def price_history(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
+def listed_prices(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
     """Prices of each product URL in every capture that lists it, numbered in capture order.
 
     A capture is one version of a file; repeated rows count once, and the body
@@ -326,9 +326,15 @@ def price_history(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
         "sale_price",
         "sale_requirement",
         F.lag("sale_price").over(order).alias("previous_price"),
+        "product_category",
     )
 
 
+def price_history(pages: DataFrame, recaptures: DataFrame) -> DataFrame:
+    """The rows of :func:`listed_prices` without the category."""
+    return listed_prices(pages, recaptures).drop("product_category")
+
+
 def loyalty_pricing(pages: DataFrame) -> DataFrame:
     """Billa prices of every candidate whose regular price is a JSON number."""
     items = billa_items(pages).filter(F.col("regular_is_number"))

@@ -273,11 +273,10 @@ def with_sort_key(df: DataFrame, req: SearchRequest) -> tuple[DataFrame, list[Co
     return df.withColumn("_key", key[1]), _key_order(F.col("_key"), req.descending) + input_order()
 
 
-def ranked(df: DataFrame, req: SearchRequest) -> DataFrame:
-    """Every row with its 1-based ``rank`` in the request's order."""
+def ranked(df: DataFrame, req: SearchRequest, *columns: str) -> DataFrame:
+    """Every row with its 1-based ``rank`` in the request's order, and the named columns or all."""
     keyed, order = with_sort_key(df, req)
-    numbered = number_rows(keyed, order, "rank")
-    return numbered.drop("_key") if "_key" in keyed.columns else numbered
+    return number_rows(keyed, order, "rank", columns or df.columns)
 
 
 def page_of(df: DataFrame, req: SearchRequest) -> DataFrame:

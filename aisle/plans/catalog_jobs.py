@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 
 from aisle.operators import catalog
 from aisle.session import new_output_dir, output_root
-from aisle.sources.tables import read_table
+from aisle.sources.tables import read_table, table_path
 
 # Column types of a conformed catalog, as written to and read from JSON lines.
 CONFORMED_SCHEMA = StructType(
@@ -61,10 +61,12 @@ def conformed(spark: SparkSession, base_dir: str) -> DataFrame:
 _STORED: dict[tuple, str] = {}
 
 
-def _file_state(records: DataFrame) -> tuple:
-    """Number of a table's files and a sum over their names, sizes and times; any change shows in it."""
-    files = records.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+def _file_state(spark: SparkSession, base_dir: str) -> tuple:
+    """Number of the saved catalog's files and a sum over their names, sizes and times; any change shows in it."""
+    # Without their content, files are listed and not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(base_dir, "catalog_records"))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(state)).first())
 
 
 def stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     and only the columns a search uses are read.  Writing the table also cuts
     the lineage: a lost executor re-reads Parquet instead of re-parsing JSON.
     """
-    state = _file_state(_records(spark, base_dir))
+    state = _file_state(spark, base_dir)
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), state, output_root(spark))
     path = _STORED.get(key)
     if path is None:

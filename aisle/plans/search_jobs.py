@@ -103,13 +103,13 @@ def result_counts(spark: SparkSession, base_dir: str, request: SearchRequest = M
 
 def sort_input_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record ranked in input order."""
-    return search.ranked(conformed(spark, base_dir), SearchRequest()).select("rank", "record_id")
+    return search.ranked(conformed(spark, base_dir), SearchRequest(), "record_id").select("rank", "record_id")
 
 
 def sort_by_price(spark: SparkSession, base_dir: str, descending: bool = False) -> DataFrame:
     """Every record ranked by price, missing prices last."""
     req = SearchRequest(sort="price", descending=descending)
-    return search.ranked(conformed(spark, base_dir), req).select("rank", "record_id", "price")
+    return search.ranked(conformed(spark, base_dir), req, "record_id", "price").select("rank", "record_id", "price")
 
 
 def sort_by_name(
@@ -117,7 +117,7 @@ def sort_by_name(
 ) -> DataFrame:
     """Every record ranked by name under a collation, missing names as empty text."""
     req = SearchRequest(sort="name", descending=descending, collation=collation)
-    return search.ranked(conformed(spark, base_dir), req).select("rank", "record_id", "item_name")
+    return search.ranked(conformed(spark, base_dir), req, "record_id", "item_name").select("rank", "record_id", "item_name")
 
 
 def sort_by_name_cs(spark: SparkSession, base_dir: str, descending: bool = False) -> DataFrame:
@@ -166,7 +166,7 @@ def sort_by_nutrient(
     catalog = conformed(spark, base_dir)
     value = search.sort_nutrient_value(F.col("nutrition"), nutrient)
     with_value = catalog.withColumn("value", value if value is not None else F.lit(None).cast("double"))
-    return search.ranked(with_value, req).select("rank", "record_id", "value")
+    return search.ranked(with_value, req, "record_id", "value").select("rank", "record_id", "value")
 
 
 def paginate(spark: SparkSession, base_dir: str, page: int = 1) -> DataFrame:

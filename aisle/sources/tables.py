@@ -14,6 +14,11 @@ TABLES = (
 )
 
 
+def table_path(base_dir: str, name: str) -> str:
+    """Where a capture folder keeps an input table."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One input table, stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base_dir, name))
