@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
 )
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from aisle.operators import listings
 from aisle.session import checkpointed
@@ -61,29 +62,47 @@ _EXTRACTED = StructType(
 Extractor = Callable[[object, str], Iterable[dict]]
 
 
+def _page_items(extractor: Extractor, category: str | None, body: str | None) -> list[dict]:
+    """The items of one page with all fields, or one at -1 with ``bad_body`` if the page cannot be read."""
+    names = ITEM_FIELDS.fieldNames()
+    try:
+        items = list(extractor(json.loads(body), category))
+        return [{k: item.get(k) for k in names} | {"bad_body": 0, "item_pos": pos} for pos, item in enumerate(items)]
+    except (ValueError, TypeError, KeyError, IndexError, AttributeError):
+        return [dict.fromkeys(names) | {"bad_body": 1, "item_pos": -1}]
+
+
 def _run_extractor(extractor: Extractor):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ITEM_FIELDS.fieldNames()
         for pages in batches:
             rows = []
             for source, file_name, category, body in zip(
                 pages["source"], pages["file_name"], pages["category"], pages["body"]
             ):
-                try:
-                    doc = json.loads(body)
-                    items = list(extractor(doc, category))
-                except (ValueError, TypeError, KeyError, IndexError, AttributeError):
-                    rows.append({"source": source, "file_name": file_name, "bad_body": 1, "item_pos": -1})
-                    continue
-                for pos, item in enumerate(items):
-                    row = {k: item.get(k) for k in names}
-                    row.update(source=source, file_name=file_name, bad_body=0, item_pos=pos)
-                    rows.append(row)
+                rows += [item | {"source": source, "file_name": file_name} for item in _page_items(extractor, category, body)]
             yield pd.DataFrame(rows, columns=_EXTRACTED.fieldNames())
 
     return run
 
 
+def items_function(extractor: Extractor) -> UserDefinedTableFunction:
+    """``extractor`` as a table function of a page's category and body, for lateral joins and SQL.
+
+    Once registered, as with ``spark.udtf.register("items", function)``, a query
+    such as ``SELECT p.file_name, i.* FROM pages p, LATERAL items(p.category_key,
+    p.body) i`` gives one row per item, or one with ``bad_body`` 1 and
+    ``item_pos`` -1 for a page that cannot be read.
+    """
+    fields = StructType([StructField("bad_body", IntegerType()), *ITEM_FIELDS.fields])
+
+    class Items:
+        def eval(self, category: str, body: str) -> Iterator[tuple]:
+            for item in _page_items(extractor, category, body):
+                yield tuple(item[name] for name in fields.fieldNames())
+
+    return F.udtf(Items, returnType=fields)
+
+
 def extract_with(pages: DataFrame, source: str, extractor: Extractor) -> tuple[DataFrame, DataFrame]:
     """Run ``extractor(parsed_body, category)`` over the latest capture of each file of ``source``.
 

@@ -113,14 +113,14 @@ def _leads(folded: Column) -> Column:
     return F.array_distinct(F.concat(*runs))
 
 
-def undeclared_allergens(catalog: DataFrame) -> DataFrame:
+def undeclared_allergens(catalog: DataFrame, few: int = 500) -> DataFrame:
     """Allergens that a product's ingredients name but its allergen list lacks, one row for each.
 
     The allergens looked for are all that any product of the catalog declares.
-    Products and allergens meet on the allergen's first three characters (its
-    first one, if it is shorter), so no product is held against every allergen,
-    and the few that meet are compared in full.  Letter case and accents do not
-    matter.
+    Usually they are few, and each text is searched for them where it is.  Where
+    they are more than ``few``, products and allergens meet on the allergen's first
+    three characters (its first one, if it is shorter), and those that meet are
+    compared in full.  Letter case and accents do not matter.
     """
     read = catalog.select(
         "record_id",
@@ -131,12 +131,17 @@ def undeclared_allergens(catalog: DataFrame) -> DataFrame:
     )
     terms = read.select(F.explode("declared").alias("entry")).select(strip(F.col("entry")).alias("allergen"))
     terms = terms.filter("allergen != ''").distinct()
-    lead = F.when(F.length("allergen") < 3, F.substring("allergen", 1, 1)).otherwise(F.substring("allergen", 1, 3))
-    named = (
-        read.select("*", F.explode(_leads(F.col("ingredients"))).alias("lead"))
-        .join(terms.withColumn("lead", lead), "lead")
-        .filter(F.col("ingredients").contains(F.col("allergen")))
-    )
+    listed = [row["allergen"] for row in terms.limit(few + 1).collect()]
+    if len(listed) <= few:
+        every = F.array(*map(F.lit, sorted(listed))).cast("array<string>")
+        found = F.filter(every, lambda allergen: F.coalesce(F.col("ingredients").contains(allergen), F.lit(False)))
+        named = read.withColumn("allergen", F.explode(found))
+    else:
+        lead = F.when(F.length("allergen") < 3, F.substring("allergen", 1, 1)).otherwise(F.substring("allergen", 1, 3))
+        # Only ids are repeated for every run of characters, not the texts.
+        leads = read.select("record_id", F.explode(_leads(F.col("ingredients"))).alias("lead"))
+        near = leads.join(terms.withColumn("lead", lead), "lead").select("record_id", "allergen").distinct()
+        named = read.join(near, "record_id").filter(F.col("ingredients").contains(F.col("allergen")))
     declared = F.exists("declared", lambda entry: entry.contains(F.col("allergen")))
     return named.filter(~declared).select("record_id", "allergen", "item_name", "no_allergen_data")
 

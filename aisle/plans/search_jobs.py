@@ -394,5 +394,5 @@ def search_saved_index(
     The index at ``index_dir`` is brought up to date first; without it, a new one is made.
     """
     path = index_dir or new_output_dir(spark, "name_index")
-    name_index.add_records(stored_catalog(spark, base_dir), path)
+    name_index.add_records(conformed(spark, base_dir), path)
     return name_index.search_index(spark, path, searches)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from aisle.operators import extend
 from aisle.plans import extension_jobs, listing_jobs
+from aisle.sources.listing_files import file_category, latest_files
 
 
 def test_python_extractor_agrees_with_the_builtin_retailer(spark, sf):
@@ -15,6 +16,21 @@ def test_python_extractor_agrees_with_the_builtin_retailer(spark, sf):
             assert row[field] == builtin[url][field], (url, field)
 
 
+def test_extractor_as_table_function(spark, sf):
+    pages = latest_files(spark.read.parquet(f"{sf}/listing_pages.parquet").filter("source = 'billa'"))
+    pages.withColumn("category", file_category(pages["file_name"])).createOrReplaceTempView("captured_pages")
+    spark.udtf.register("page_items", extend.items_function(extension_jobs.results_page_items))
+    found = spark.sql("SELECT p.file_name, i.* FROM captured_pages p, LATERAL page_items(p.category, p.body) i").collect()
+    items = {(r["file_name"], r["item_pos"]): r for r in found}
+    assert len(items) == len(found)
+    # A made-up page that is cut short.
+    (bad,) = spark.sql("SELECT * FROM page_items('dairy', '{\"results\": [')").collect()
+    assert (bad["bad_body"], bad["item_pos"], bad["item_name"]) == (1, -1, None)
+    for row in extension_jobs.extract_with(spark, sf).collect():
+        same = items[row["file_name"], row["item_pos"]]
+        assert all(row[c] == same[c] for c in ("product_url", "item_name", "original_price", "sale_price", "product_category"))
+
+
 def test_enrich_with_retries_and_gives_failures_the_empty_record(spark, tmp_path):
     # Made-up products: "flaky" fails on its first call, "broken" on every call.
     marks = tmp_path / "calls"

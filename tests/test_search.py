@@ -275,6 +275,7 @@ def test_undeclared_allergens_of_odd_entries(spark):
         (4, None, None, None),
     ]
     found = search.undeclared_allergens(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(found) == sorted(search.undeclared_allergens(spark.createDataFrame(rows, schema), few=0).collect())
     assert sorted((r["record_id"], r["allergen"], r["no_allergen_data"]) for r in found) == [
         (1, "so", False), (1, "soja", False), (3, "so", True), (3, "so", True), (3, "soja", True), (3, "soja", True)
     ]
