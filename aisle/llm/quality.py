@@ -1,10 +1,11 @@
 """Quality rules for documents, with a verdict on the host each comes from.
 
 Every text is measured and held against a few rules; one that fails any of them
-is rejected.  Failures are also counted per host, and all documents of a host
-are rejected if it fails far more often than the distribution of the other
-hosts' rates explains, or nearly always.  A host with few documents is not
-condemned for one or two.  All of it runs as DataFrame expressions.
+is rejected.  Failures are also counted per host.  The rates of all other hosts
+give a beta prior for a host's own rate, which shrinks it the more the fewer
+documents the host has.  All documents of a host are rejected if its shrunk rate
+is one that the prior all but rules out, so a few failures condemn no small host.
+All of it runs as DataFrame expressions.
 
 Defined cases: a null text has no words and is rejected as too short; a null
 host gets no verdict; repeated rows are judged each on its own; an empty table
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisle.llm.tables import KEY, row_key, saved
+from aisle.llm.tables import KEY, let, row_key, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -36,15 +37,9 @@ class QualityRules:
     max_repeated_percent: int = 20
     max_symbols_per_word: float = 0.5
     max_duplicate_line_share: float = 0.5
-    max_host_failure: float = 0.8
     host_chance: float = 0.01
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _window_hashes(words: str) -> Column:
     """One hash for every five consecutive words."""
     hashes = F.transform(
@@ -58,14 +53,14 @@ def _covered_words(hashes: str) -> Column:
     """Words covered by the windows whose hash occurs twice or more."""
     by_hash = F.array_sort(F.transform(F.col(hashes), lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     same = lambda s, i, k: F.coalesce(F.get(s, i + k)["h"] == s[i]["h"], F.lit(False))
-    repeated = _let(
+    repeated = let(
         by_hash,
         lambda s: F.transform(
             F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: ((i > 0) & same(s, i, -1)) | same(s, i, 1)),
             lambda i: s[i]["i"],
         ),
     )
-    return _let(
+    return let(
         F.array_sort(repeated),
         lambda p: F.aggregate(
             F.transform(p, lambda start, i: F.least(F.lit(5), F.coalesce(F.get(p, i + 1) - start, F.lit(5)))),
@@ -115,8 +110,8 @@ def measure(docs: DataFrame, rules: QualityRules, id_col: str, text_col: str, ho
     )
 
 
-def _stands_out(docs: int, failures: int, squares: float, hosts: int, chance: float) -> Column:
-    """Whether a host fails more often than a beta distribution fitted to all others explains.
+def _prior(docs: int, failures: int, squares: float, hosts: int) -> tuple[Column, Column]:
+    """Mean and strength of a beta distribution fitted to the rates of all hosts but the row's own.
 
     The arguments are sums over all hosts, ``squares`` that of failures squared
     by documents.  Leaving the host itself out keeps it from widening the
@@ -131,20 +126,16 @@ def _stands_out(docs: int, failures: int, squares: float, hosts: int, chance: fl
     alike = F.when(
         (others > 0) & (by_chance < 1), (variance / (mean * (1 - mean)) - by_chance) / (1 - by_chance)
     ).otherwise(1.0)
-    # However alike the others are, a host's documents weigh as much as 100 independent ones at most.
-    weight = n / (1 + (n - 1) * F.least(F.greatest(alike, F.lit(0.01)), F.lit(1.0)))
-    rate = failed / n
-    term = lambda x, y: F.when(x > 0, x * F.log(x / y)).otherwise(0.0)
-    # Chernoff's bound on the chance of such a rate or a higher one.
-    surprise = weight * (term(rate, mean) + term(1 - rate, 1 - mean))
-    return (rate > mean) & (surprise > math.log(max(hosts, 1) / chance))
+    # However alike the others are, they say as much about a host as 99 of its own documents at most.
+    return mean, 1 / F.least(F.greatest(alike, F.lit(0.01)), F.lit(1.0)) - 1
 
 
 def host_rates(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Documents, failures, the shrunk failure rate and the verdict ``host_failed`` of each host.
 
-    The prior's mean and strength are those of a beta distribution with the
-    mean and variance of the hosts' own rates.
+    The shrunk rate is the mean of the beta posterior.  The host fails if the
+    prior gives such a rate or a higher one less than ``rules.host_chance``,
+    shared among all hosts, by Chernoff's bound.
     """
     hosts = saved(
         measured.filter(F.col("host").isNotNull())
@@ -152,19 +143,17 @@ def host_rates(measured: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .agg(F.count("*").alias("host_docs"), F.sum(F.col("rule_failed").cast("long")).alias("host_failures")),
         "quality-hosts",
     )
-    rate = F.col("host_failures") / F.col("host_docs")
-    sums = [F.sum("host_docs"), F.sum("host_failures"), F.sum(rate * F.col("host_failures")), F.count("*")]
-    mean, variance, docs, failures, squares, count = hosts.agg(F.avg(rate), F.var_pop(rate), *sums).first()
-    mean, variance = mean or 0.0, variance or 0.0
-    spread = mean * (1 - mean)
-    # Hosts that all behave alike say as much about each other as this many documents.
-    strength = min(spread / variance - 1, 1000.0) if variance > 0 else 1000.0
-    strength = max(strength, 1.0)
-    shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
-    stands_out = _stands_out(docs or 0, failures or 0, squares or 0.0, count, rules.host_chance)
-    return hosts.select(
-        "*", shrunk.alias("host_failure_rate"), ((shrunk > rules.max_host_failure) | stands_out).alias("host_failed")
-    )
+    squares = F.sum(F.col("host_failures") * F.col("host_failures") / F.col("host_docs"))
+    docs, failures, squared, count = hosts.agg(F.sum("host_docs"), F.sum("host_failures"), squares, F.count("*")).first()
+    mean, strength = _prior(docs or 0, failures or 0, squared or 0.0, count)
+    fitted = hosts.select("*", mean.alias("mean"), strength.alias("strength"))
+    shrunk = (F.col("mean") * F.col("strength") + F.col("host_failures")) / (F.col("strength") + F.col("host_docs"))
+    judged = fitted.withColumn("host_failure_rate", shrunk)
+    prior, rate = F.col("mean"), F.col("host_failure_rate")
+    surprise = F.col("strength") * (prior * F.log(prior / rate) + (1 - prior) * F.log((1 - prior) / (1 - rate)))
+    # A rate of exactly 1 is possible only where the prior has no strength, and then it rules out nothing.
+    ruled_out = (rate > prior) & (rate < 1) & (surprise > math.log(max(count, 1) / rules.host_chance))
+    return judged.select("host", "host_docs", "host_failures", "host_failure_rate", ruled_out.alias("host_failed"))
 
 
 def judge(

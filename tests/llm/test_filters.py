@@ -105,22 +105,66 @@ def test_long_runs_take_linear_time(spark, docs):
     assert [len(r["spans"]) for r in personal.find(docs(texts)).collect()][:3] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("name", list(licenses.NOTICES))
-def test_notices_are_found_at_any_place(spark, docs, name):
-    notice = licenses.NOTICES[name]
-    texts = [f"{prose(i, i)} {notice.upper() if i % 2 else notice} {prose(i + 50, 9)}" for i in range(12)]
-    found = {r["doc_id"] for r in licenses.scan(docs(texts)).filter(f"license = '{name}' and containment = 1").collect()}
-    assert found == set(range(12))
+def _plain_scan(text):
+    """Licences of a text by comparing every template with every run of its length and a half more."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    matches = []
+    for name, texts in licenses.TEMPLATES.items():
+        for template in texts:
+            sought = re.findall(r"[^\W_]+", template.lower())
+            n = min(len(sought), 5)
+            shingles = {tuple(sought[i : i + n]) for i in range(len(sought) - n + 1)}
+            for first in range(max(len(words) - len(sought), 0) + 1):
+                held = [i for i in range(first, min(first + len(sought), len(words)) - n + 1) if tuple(words[i : i + n]) in shingles]
+                share = len({tuple(words[i : i + n]) for i in held}) / len(shingles)
+                if share >= 0.8:
+                    matches.append((share, len(sought), name, {i + k for i in held for k in range(n)}))
+    best = {}
+    for share, size, name, covered in matches:
+        for word in covered:
+            best[word] = max(best.get(word, (0,)), (share, size, name))
+    return {name for _, _, name, covered in matches if 2 * sum(best[w][2] == name for w in covered) >= len(covered)}
+
+
+def _found(table):
+    found = {}
+    for row in licenses.scan(table).collect():
+        found.setdefault(row["doc_id"], set()).add(row["license"])
+    return found
+
+
+def test_every_template_gives_its_licence_alone(spark, docs):
+    sought = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    texts = [f"{prose(i, i % 40)} {text.upper() if i % 2 else text} {prose(i + 50, 9)}" for i, (_, text) in enumerate(sought)]
+    found = _found(docs(texts))
+    assert {i: {name} for i, (name, _) in enumerate(sought)} == found
+
+
+def test_licences_equal_a_comparison_with_every_template(spark, docs):
+    rng = random.Random(5)
+    templates = [text for texts in licenses.TEMPLATES.values() for text in texts]
+    texts = []
+    for i in range(60):
+        parts = [rng.choice([prose(i, 12), rng.choice(templates), rng.choice(templates[:12])]) for _ in range(4)]
+        words = " ".join(parts).split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = "changed"
+        texts.append(" ".join(words))
+    found = _found(docs([*texts, None, "", "license"]))
+    assert {i: found.get(i, set()) for i in range(len(texts))} == {i: _plain_scan(t) for i, t in enumerate(texts)}
+    assert not {60, 61, 62} & set(found)
 
 
 def test_notices_with_changes(spark, docs):
-    notice = licenses.NOTICES["MIT permission"]
-    words = notice.split()
+    words = licenses.TEMPLATES["MIT"][0].split()
     few, many = [*words], [*words]
     few[30] = "changed"
     many[5::6] = ["changed"] * len(many[5::6])
-    got = licenses.scan(docs([" ".join(few), " ".join(many), None, "license", prose(3, 100)])).collect()
-    assert [(r["doc_id"], r["license"]) for r in got] == [(0, "MIT permission")] and 0.8 <= got[0]["containment"] < 1
+    notice = licenses.TEMPLATES["GPL-2.0"][0]
+    library = notice.replace("program", "library")
+    got = licenses.scan(docs([" ".join(few), " ".join(many), library, f"{notice} {licenses.TEMPLATES['AGPL-3.0'][0]}"])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(0, "MIT"), (2, "GPL-2.0"), (3, "AGPL-3.0"), (3, "GPL-2.0")]
+    assert all(0.8 <= r["containment"] < 1 for r in got if r["doc_id"] == 0)
 
 
 # Made-up texts that name a licence, as their authors might.
@@ -135,6 +179,8 @@ NAMED = {
     "CC0 1.0 Universal": {"CC0-1.0"},
     "ISC License": {"ISC"},
     "BSD 3-Clause": {"BSD-3-Clause"},
+    "CC BY-SA 3.0": {"CC-BY-SA-3.0"},
+    "New BSD License, not the BSD License": {"BSD", "BSD-3-Clause"},
     "all rights are reserved by the MIT": set(),
 }
 
