@@ -4,15 +4,19 @@ An archive starts with a skippable frame that holds the dictionary; after it,
 every record is a frame of its own, so a reader needs one record in memory at a
 time.  Spark's text writer puts the frames into files of any store it knows.
 It ends each line with a separator, for which an empty skippable frame serves:
-eight bytes that every Zstandard reader passes over.
+eight bytes that every Zstandard reader passes over.  An archive ends after a
+fixed number of lines, which hold enough records each to fill it; a task with
+more to write goes on in another archive with a dictionary of its own.
 
 A page whose payload equals that of another is written as a revisit record
 that refers to the page with the smallest id.
 
 Defined cases: a null payload is empty; a null URL leaves the record without a
 target; a page with a null id refers to others but is never referred to, unless
-all pages with its payload lack an id; repeated rows are written each; an empty
-table gives archives without records.
+all pages with its payload lack an id; rows that repeat both id and payload of
+the page that others refer to are responses each, since a revisit cannot refer to
+its own id; a record larger than an archive has one to itself; an empty table
+gives archives without records.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -40,6 +44,8 @@ SEPARATOR = struct.pack("<II", SKIPPABLE_MAGIC[0], 0).decode("latin-1")
 
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_BYTES = 2 << 20
+ARCHIVE_BYTES = 64 << 20
+ARCHIVE_LINES = 1 << 10
 LEVEL = 3
 
 RECORD_SCHEMA = (
@@ -153,8 +159,57 @@ def _dictionary(samples: list[bytes]) -> bytes:
         return b""
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
-    """Writes ``pages(page_id, url, payload)`` as archives in a new folder, one for each task."""
+def archive_lines(items: Iterable[bytes], archive_bytes: int = ARCHIVE_BYTES, lines: int = ARCHIVE_LINES) -> Iterator[bytes]:
+    """Archives of the records in ``items``, as ``lines`` lines each; the last may have fewer.
+
+    A line holds one or more whole frames.  An archive that is full before its
+    last line ends with empty ones.
+    """
+    waiting = iter(items)
+    item = next(waiting, None)
+    while True:
+        # The first records wait until there are enough to train on.
+        first: list[bytes] = []
+        size = 0
+        while item is not None and size < min(SAMPLE_BYTES, archive_bytes):
+            first.append(item)
+            size += len(item)
+            item = next(waiting, None)
+        content = _dictionary(first)
+        compressor = zstandard.ZstdCompressor(
+            level=LEVEL, dict_data=zstandard.ZstdCompressionDict(content) if content else None
+        )
+        line = [struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content]
+        written, held, total = 0, len(line[0]), len(line[0])
+        first.reverse()
+        while first or item is not None:
+            if first:
+                frame = compressor.compress(first.pop())
+            elif total >= archive_bytes or written == lines - 1 and held >= archive_bytes // lines:
+                break
+            else:
+                frame = compressor.compress(item)
+                item = next(waiting, None)
+            if held >= archive_bytes // lines and written < lines - 1:
+                yield b"".join(line)
+                written, line, held = written + 1, [], 0
+            line.append(frame)
+            held += len(frame)
+            total += len(frame)
+        yield b"".join(line)
+        if item is None:
+            return
+        for _ in range(lines - written - 1):
+            yield b""
+
+
+def write_archives(
+    pages: DataFrame, path: str, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
+    """Writes ``pages(page_id, url, payload)`` as archives in a new folder.
+
+    An archive has ``archive_bytes`` at most, but for its last records.
+    """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("payload", F.lit(b""))
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha256"))
@@ -167,44 +222,20 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
         "warc-shared-payloads",
     )
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: list[bytes] | None = []
-        compressor = None
-        size = 0
-
-        def compressed(items: list[bytes]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([compressor.compress(x) for x in items], pa.binary())], ["frame"])
-
-        def opened(samples: list[bytes]) -> tuple[zstandard.ZstdCompressor, pa.RecordBatch]:
-            content = _dictionary(samples)
-            data = zstandard.ZstdCompressionDict(content) if content else None
-            head = struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
-            new = zstandard.ZstdCompressor(level=LEVEL, dict_data=data) if data else zstandard.ZstdCompressor(level=LEVEL)
-            return new, pa.RecordBatch.from_arrays([pa.array([head], pa.binary())], ["frame"])
-
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
             for page_id, url, body, original in zip(*batch.columns):
                 page, source = page_id.as_py(), original.as_py()
-                revisit = source is not None and source != page
-                item = record(page, url.as_py(), body.as_py(), source, revisit, date)
-                if compressor:
-                    yield compressed([item])
-                    continue
-                # The first records wait until there are enough to train on.
-                first.append(item)
-                size += len(item)
-                if size >= SAMPLE_BYTES:
-                    compressor, head = opened(first)
-                    yield head
-                    yield compressed(first)
-                    first = None
-        if compressor is None:
-            compressor, head = opened(first)
-            yield head
-            yield compressed(first)
+                yield record(page, url.as_py(), body.as_py(), source, source is not None and source != page, date)
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for line in archive_lines(items(batches), archive_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([line], pa.binary())], ["frame"])
 
     lines = hashed.join(shared, "sha256", "left").select("page_id", "url", "payload", "original").mapInArrow(frames, "frame binary")
-    lines.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path)
+    writer = lines.select(F.col("frame").cast("string").alias("value")).write
+    # The writer starts a new file where archive_lines starts a new archive.
+    writer.option("lineSep", SEPARATOR).option("maxRecordsPerFile", ARCHIVE_LINES).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -67,6 +67,30 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert (row["record_type"], row["payload"]) == (("response", payload) if original == page else ("revisit", None))
 
 
+def test_archives_are_bounded(spark, tmp_path):
+    rng = random.Random(3)
+    sizes = [10, 3000, 90_000] * 40 + [400_000, 0, 400_000]
+    rows = [(i, "u", rng.randbytes(size)) for i, size in enumerate(sizes)]
+    path = tmp_path / "w"
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, payload binary").coalesce(1), str(path), archive_bytes=1 << 20)
+    archives = [f.stat().st_size for f in path.glob("part-*")]
+    assert len(archives) >= 4 and max(archives) < (1 << 20) + 450_000
+    got = {r["page_id"]: r["payload"] for r in warc.read_archives(spark, str(path)).collect()}
+    assert got == {i: payload for i, _, payload in rows}
+
+
+def test_archives_end_at_their_last_line():
+    rng = random.Random(4)
+    items = [warc.record(i, "u", rng.randbytes(rng.choice([5, 900, 6000])), None, False, "2026-01-01T00:00:00Z") for i in range(300)]
+    for archive_bytes in (1, 20_000, 100_000, 1 << 30):
+        lines = list(warc.archive_lines(items, archive_bytes, lines=8))
+        read = []
+        for k in range(0, len(lines), 8):
+            read += [row[0] for row in warc.records(warc.SEPARATOR.encode("latin-1").join(lines[k : k + 8]))]
+        assert read == list(range(300))
+    assert len(list(warc.archive_lines([]))) == 1
+
+
 def test_damaged_records_are_refused():
     whole = warc.record(1, "u", b"payload", None, False, "2026-01-01T00:00:00Z")
     assert warc.parse(whole)[4] == 7
