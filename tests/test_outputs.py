@@ -8,8 +8,9 @@ import tempfile
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 
-from aisle.plans import catalog_jobs, detail_jobs, listing_jobs
+from aisle.plans import catalog_jobs, catalog_pipeline, detail_jobs, listing_jobs
 
 
 def test_write_catalog_round_trip(spark, sf):
@@ -101,8 +102,6 @@ def test_land_raw_pages(spark, sf):
 
 
 def test_build_catalog_writes_catalog_and_quarantine(spark, sf):
-    from aisle.plans import catalog_pipeline
-
     out = tempfile.mkdtemp(prefix="aisle-catalog-") + "/catalog"
     first = catalog_pipeline.build_catalog(spark, sf, out)
     rows = {r["product_url"]: r.asDict(recursive=True) for r in first.collect()}
@@ -114,3 +113,23 @@ def test_build_catalog_writes_catalog_and_quarantine(spark, sf):
     # Rerunning into the same folder replaces it with the same rows.
     again = {r["product_url"]: r.asDict(recursive=True) for r in catalog_pipeline.build_catalog(spark, sf, out).collect()}
     assert again == rows
+
+
+def test_known_allergens_stay_when_a_page_is_read(spark):
+    schema = "n int, found map<string, array<string>>, known map<string, array<string>>"
+    rows = [
+        (0, None, {"Obsahuje": ["Mléko"]}),
+        (1, {"Obsahuje": ["Vejce"], "Může obsahovat": []}, {"Obsahuje": ["Mléko", "Vejce"], "Může obsahovat": ["Sója"]}),
+        (2, {"Obsahuje": ["Vejce"]}, {"Obsahuje": [], "Může obsahovat": []}),
+        (3, {"Obsahuje": ["Vejce"]}, None),
+        (4, {"Obsahuje": []}, {"Obsahuje": ["Mléko"]}),
+    ]
+    joined = catalog_pipeline.with_known_allergens(F.col("found"), F.col("known")).alias("a")
+    got = {r["n"]: r["a"] for r in spark.createDataFrame(rows, schema).select("n", joined).collect()}
+    assert got == {
+        0: {"Obsahuje": ["Mléko"]},
+        1: {"Obsahuje": ["Mléko", "Vejce"], "Může obsahovat": ["Sója"]},
+        2: {"Obsahuje": ["Vejce"]},
+        3: {"Obsahuje": ["Vejce"]},
+        4: {"Obsahuje": ["Mléko"]},
+    }
