@@ -59,6 +59,9 @@ _EXTRACTED = StructType(
     + ITEM_FIELDS.fields
 )
 
+# Items are handed on once there are so many, since those of a whole batch of pages take far more memory than the pages.
+_MOST_ITEMS = 2_000
+
 Extractor = Callable[[object, str], Iterable[dict]]
 
 
@@ -80,6 +83,9 @@ def _run_extractor(extractor: Extractor):
                 pages["source"], pages["file_name"], pages["category"], pages["body"]
             ):
                 rows += [item | {"source": source, "file_name": file_name} for item in _page_items(extractor, category, body)]
+                if len(rows) >= _MOST_ITEMS:
+                    yield pd.DataFrame(rows, columns=_EXTRACTED.fieldNames())
+                    rows = []
             yield pd.DataFrame(rows, columns=_EXTRACTED.fieldNames())
 
     return run

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
+
 from aisle.operators import extend
 from aisle.plans import extension_jobs, listing_jobs
 from aisle.sources.listing_files import file_category, latest_files
@@ -16,6 +20,16 @@ def test_python_extractor_agrees_with_the_builtin_retailer(spark, sf):
             assert row[field] == builtin[url][field], (url, field)
 
 
+def test_items_are_handed_on_before_a_batch_of_pages_ends():
+    # Made-up pages of 300 items each.
+    body = json.dumps({"results": [{"name": f"Item {i}", "slug": f"item-{i}"} for i in range(300)]})
+    pages = pd.DataFrame({"source": "billa", "file_name": [f"f{i}.json" for i in range(100)], "category": "dairy", "body": body})
+    frames = list(extend._run_extractor(extension_jobs.results_page_items)(iter([pages])))
+    assert max(map(len, frames)) < 2_300
+    items = pd.concat(frames)
+    assert len(items) == len(items[["file_name", "item_pos"]].drop_duplicates()) == 30_000
+
+
 def test_extractor_as_table_function(spark, sf):
     pages = latest_files(spark.read.parquet(f"{sf}/listing_pages.parquet").filter("source = 'billa'"))
     pages.withColumn("category", file_category(pages["file_name"])).createOrReplaceTempView("captured_pages")
