@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import prose
 from pyspark.sql import functions as F
@@ -202,3 +204,31 @@ def test_probabilities_equal_a_full_listing(tokenizer_dir):
     drawn = pieces.sampled("theme", model, len(every) + 5, seed=1)
     assert {tuple(ids): round(p, 9) for ids, p, _ in drawn} == {ids: round(w - total, 9) for ids, w in every.items()}
     assert all(inclusion == 1 for _, _, inclusion in drawn)
+
+
+def test_texts_searched_together_share_words_and_are_drawn_as_alone(tokenizer_dir):
+    model = pieces.Pieces(f"{tokenizer_dir}/{pieces.MODEL_FILE}", 0.5)
+    texts = ["", prose(1, 80), "the ab", prose(1, 80), " é\n😀  a ", "x" * 90, "the ab"]
+    seeds = [0, 1, 2, 1, 4, 5, 6]
+    lattice, _ = pieces._searched(pa.array(texts), seeds, model, 3)
+    words = {word for text in texts for word in pieces._words(text)}
+    assert sorted(lattice.lengths) == sorted(map(len, words))
+    together = pieces._drawn(pa.array(texts), seeds, model, 3).to_pylist()
+    assert all(one["decodes"] for one in together)
+    for row, (text, seed) in enumerate(zip(texts, seeds)):
+        found = [(r["ids"], r["log_probability"], r["inclusion"]) for r in together if r["row"] == row]
+        alone = pieces.sampled(text, model, 3, seed)
+        assert [ids for ids, _, _ in found] == [ids for ids, _, _ in alone]
+        assert [x for _, *two in found for x in two] == pytest.approx([x for _, *two in alone for x in two])
+        assert all(model.processor.decode(ids) == text for ids, _, _ in found)
+
+
+def test_samples_are_drawn_one_after_the_other_without_putting_back(tokenizer_dir):
+    model = pieces.Pieces(f"{tokenizer_dir}/{pieces.MODEL_FILE}", 0.3)
+    odds = {tuple(ids): math.exp(log) for ids, log, _ in pieces.sampled("the", model, 99, 1)}
+    runs = 20_000
+    drawn = pieces._drawn(pa.array(["the"] * runs), list(range(runs)), model, 2).to_pylist()
+    pairs = Counter((tuple(a["ids"]), tuple(b["ids"])) for a, b in zip(drawn[::2], drawn[1::2]))
+    assert len(odds) > 3 and sum(odds.values()) == pytest.approx(1)
+    for a, b in itertools.permutations(odds, 2):
+        assert abs(pairs[a, b] / runs - odds[a] * odds[b] / (1 - odds[a])) < 0.015
