search_built_catalog: look each nutrient of a Billa detail body up once

Symptom: building the catalog spends much of its CPU time on the details of Billa products.
Evidence: a CPU profile shows nested parts copied out of each parsed body, and a lookup through the whole nutrient list run again for every use of a value.
Fix: read the body's list of details with one typed read, and work out entries, values and texts in projections of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2682 -> 1771 s, shuffle 2.30 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.86 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 499 -> 499 MB; at 6 GB of input CPU 10038 -> 6975 s, shuffle 13.79 -> 13.01 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.19 GB, longest task 157 -> 132 s, peak JVM execution memory of a task 631 -> 631 MB; with hot keys, at 1 GB of input CPU 2105 -> 1854 s, shuffle 2.30 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.86 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 499 -> 499 MB.

@@ -181,6 +181,15 @@ def _name_in(names: tuple[str, ...]):
     return lambda e: e["name"].isin(*names)
 
 
+# What is read of each ``additionalInformation`` element of a Billa body, in one pass over its fields.
+BILLA_INFO_TYPE = """struct<foodInformation: struct<
+    ingredientsText: string,
+    allergyAdvice: array<struct<value1: string>>,
+    calculatedNutrition: struct<
+        headers: struct<per100Header: string>,
+        data: array<struct<name: variant, valuePer100: variant>>>>>"""
+
+
 def billa_body_parts(doc: Column) -> dict[str, Column]:
     """The plain reads of a Billa detail body, by name.
 
@@ -188,19 +197,13 @@ def billa_body_parts(doc: Column) -> dict[str, Column]:
     whole-stage code generation; the list work that follows reads them as
     columns.
     """
-    food = F.try_variant_get(doc, "$.additionalInformation[0].foodInformation", "variant")
-    nutrition = F.try_variant_get(food, "$.calculatedNutrition", "variant")
-    first_info = F.try_variant_get(doc, "$.additionalInformation[0]", "variant")
+    info = F.try_variant_get(doc, "$.additionalInformation", f"array<{BILLA_INFO_TYPE}>")
+    other = F.try_variant_get(doc, "$.additionalInformation", "variant").isNotNull()
     return {
-        "_info": J.array(doc, "$.additionalInformation"),
-        "_info_missing": F.try_variant_get(doc, "$.additionalInformation", "variant").isNull(),
-        "_first_not_object": first_info.isNotNull() & ~J.jtype(first_info).startswith("OBJECT"),
-        "_header": F.coalesce(
-            F.try_variant_get(nutrition, "$.headers.per100Header", "string"), F.lit(C.BILLA_DEFAULT_BASIS)
-        ),
-        "_data": F.coalesce(J.array(nutrition, "$.data"), F.array().cast("array<variant>")),
-        "_top": F.coalesce(J.array(doc, "$.allergens"), F.array().cast("array<variant>")),
-        "_ingredients_text": F.coalesce(F.try_variant_get(food, "$.ingredientsText", "string"), F.lit("")),
+        "_info": info,
+        # Something else than a list, an empty list, or a first element that is no object.
+        "_bad_info": F.when(info.isNotNull(), F.get(info, F.lit(0)).isNull()).otherwise(other),
+        "_top": F.coalesce(F.try_variant_get(doc, "$.allergens", "array<string>"), F.array().cast("array<string>")),
     }
 
 
@@ -213,63 +216,39 @@ def nutrient_entries(data: Column) -> Column:
     entries = F.transform(
         data,
         lambda e: F.struct(
-            strip(F.try_variant_get(e, "$.name", "string")).alias("name"),
-            strip(F.try_variant_get(e, "$.valuePer100", "string")).alias("value"),
+            strip(F.try_variant_get(e["name"], "$", "string")).alias("name"),
+            strip(F.try_variant_get(e["valuePer100"], "$", "string")).alias("value"),
         ),
     )
     return F.filter(entries, lambda e: e["value"].rlike(PLAIN_DECIMAL) & (F.length(e["name"]) > 0))
 
 
-def billa_facts_of(parts: dict[str, Column], readable: Column) -> Column:
-    """Nutrition map, allergens, ingredients and status from the parts of a Billa body.
+def last_values(readable: Column) -> dict[str, Column]:
+    """The number of each nutrient label: its last one among the ``readable`` entries."""
+    last = lambda names: F.get(F.reverse(F.filter(readable, _name_in(names))), 0)
+    return {label: last(names)["value"].cast("double") for names, label, _, _ in C.BILLA_NUTRIENTS}
 
-    ``parts`` are the columns of :func:`billa_body_parts` and ``readable``
-    those of :func:`nutrient_entries`; every nutrient label looks the entry
-    list up, so it should come from an earlier projection.  A numeric or null
-    nutrient value, a non-string name, or an empty ``additionalInformation``
-    list makes the record an error.
-    """
-    info, data = parts["_info"], parts["_data"]
-    basis = strip(F.replace(parts["_header"], F.lit("na "), F.lit("")))
-
-    def wrong_type(e: Column, name: str) -> Column:
-        v = F.try_variant_get(e, f"$.{name}", "variant")
-        return v.isNotNull() & ~J.is_string(v)
-
-    bad_entry = F.exists(data, lambda e: wrong_type(e, "name") | wrong_type(e, "valuePer100"))
-    pairs = [(C.BASIS_KEY, basis)]
-    for names, label, style, unit in C.BILLA_NUTRIENTS:
-        last = F.get(F.reverse(F.filter(readable, _name_in(names))), 0)
-        pairs.append((label, _formatted(last["value"].cast("double"), style, unit)))
-    error = (
-        (~parts["_info_missing"] & F.coalesce(F.size(info) == 0, F.lit(True)))
-        | parts["_first_not_object"]
-        | F.coalesce(bad_entry, F.lit(False))
-    )
+
+def billa_lists(info: Column, top: Column) -> dict[str, Column]:
+    """The list work on a Billa body: nutrient entries, wrong ones among them, and sorted, distinct allergens."""
+    nutrition = F.get(info, F.lit(0))["foodInformation"]["calculatedNutrition"]
+    wrong_type = lambda v: v.isNotNull() & ~J.is_string(v)
     nested = F.flatten(
         F.transform(
-            F.coalesce(info, F.array().cast("array<variant>")),
-            lambda x: F.coalesce(
-                J.array(x, "$.foodInformation.allergyAdvice"), F.array().cast("array<variant>")
-            ),
+            F.coalesce(info, F.array().cast(f"array<{BILLA_INFO_TYPE}>")),
+            lambda x: F.coalesce(x["foodInformation"]["allergyAdvice"]["value1"], F.array().cast("array<string>")),
         )
     )
-    raw = F.concat(
-        F.transform(parts["_top"], lambda a: F.try_variant_get(a, "$", "string")),
-        F.transform(nested, lambda a: F.try_variant_get(a, "$.value1", "string")),
-    )
-    allergens = F.array_sort(
-        F.array_distinct(
-            F.transform(F.filter(raw, lambda a: F.length(a) > 0), lambda a: capitalise(strip(a)))
-        )
-    )
-    ingredients = strip(F.regexp_replace(parts["_ingredients_text"], "<strong>|</strong>", ""))
-    return F.struct(
-        F.when(error, empty_nutrition()).otherwise(_map_without_nulls(pairs)).alias("nutrition"),
-        allergens.alias("allergens"),
-        ingredients.alias("ingredients"),
-        F.when(error, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
-    )
+    names = F.filter(F.concat(top, nested), lambda a: F.length(a) > 0)
+    return {
+        "_readable": nutrient_entries(nutrition["data"]),
+        "_bad_entry": F.coalesce(
+            F.exists(nutrition["data"], lambda e: wrong_type(e["name"]) | wrong_type(e["valuePer100"])), F.lit(False)
+        ),
+        "allergens": F.array_sort(F.array_distinct(F.transform(names, lambda a: capitalise(strip(a))))),
+        "_header": F.coalesce(nutrition["headers"]["per100Header"], F.lit(C.BILLA_DEFAULT_BASIS)),
+        "_ingredients_text": F.coalesce(F.get(info, F.lit(0))["foodInformation"]["ingredientsText"], F.lit("")),
+    }
 
 
 def _nutriments(doc: Column) -> Column:
@@ -369,15 +348,33 @@ def _tag_list(tags: Column) -> Column:
 
 
 def billa_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Billa detail facts per lookup key, for parsable successful responses."""
+    """Billa detail facts per lookup key, for parsable successful responses.
+
+    A nutrient value or name that is no string, or ``additionalInformation``
+    that is no list of objects or an empty one, makes the record an error.
+    """
     bodies = final_bodies(responses, resolved, C.BILLA).filter(F.col("doc").isNotNull())
-    # Plain reads (compiled), then the entry list, then the facts: each step
-    # reads the previous one's columns more than once, so they stay apart.
+    # Each step reads the previous one's columns more than once, so Catalyst
+    # keeps the projections apart and nothing is worked out twice.
     parts = billa_body_parts(F.col("doc"))
     read = bodies.select("lookup_key", *[c.alias(name) for name, c in parts.items()])
-    with_entries = read.select("*", nutrient_entries(F.col("_data")).alias("_readable"))
-    facts = billa_facts_of({name: F.col(name) for name in parts}, F.col("_readable"))
-    return with_entries.select("lookup_key", facts.alias("f")).select("lookup_key", "f.*")
+    lists = billa_lists(F.col("_info"), F.col("_top"))
+    listed = read.select("lookup_key", "_bad_info", *[c.alias(name) for name, c in lists.items()])
+    valued = listed.select("*", *[c.alias(label) for label, c in last_values(F.col("_readable")).items()])
+    texts = valued.select(
+        "*",
+        *[_formatted(F.col(f"`{label}`"), style, unit).alias(f"_{label}") for _, label, style, unit in C.BILLA_NUTRIENTS],
+    )
+    basis = strip(F.replace(F.col("_header"), F.lit("na "), F.lit("")))
+    pairs = [(C.BASIS_KEY, basis), *[(label, F.col(f"`_{label}`")) for _, label, _, _ in C.BILLA_NUTRIENTS]]
+    error = F.col("_bad_info") | F.col("_bad_entry")
+    return texts.select(
+        "lookup_key",
+        F.when(error, empty_nutrition()).otherwise(_map_without_nulls(pairs)).alias("nutrition"),
+        "allergens",
+        strip(F.regexp_replace("_ingredients_text", "<strong>|</strong>", "")).alias("ingredients"),
+        F.when(error, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
+    )
 
 
 def off_facts(responses: DataFrame, resolved: DataFrame) -> DataFrame:
