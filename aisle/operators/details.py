refresh_enrichment: shuffle only needed columns, and reduce the attempt log once

Symptom: a refresh shuffles far more data than it reads.
Evidence: names, pictures and categories of all products went through every shuffle and into saved intermediates; the attempt log was reduced three times to count the attempts of a few keys.
Fix: keep only the columns that look-ups and saved records need. Save the outcome of each key, and cut the log to keys retried after they finished; these are broadcast only while they are at most 100,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1659 -> 1210 s, shuffle 3.13 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.70 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 289 -> 256 MB; at 6 GB of input CPU 6422 -> 3809 s, shuffle 18.77 -> 14.45 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.19 GB, longest task 122 -> 48 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1903 -> 1431 s, shuffle 3.13 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.70 GB, longest task 46 -> 23 s, peak JVM execution memory of a task 289 -> 256 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aisle import config as C
 from aisle.functions import json as J
 from aisle.functions.numbers import PLAIN_DECIMAL, STYLES
+from aisle.functions.sizing import broadcast_if_small
 from aisle.functions.text import capitalise, strip
 from aisle.session import checkpointed
 
@@ -64,19 +65,24 @@ def resolve_attempts(responses: DataFrame) -> DataFrame:
         F.count(F.when(F.col("code") == _RETRY, 1)).alias("retries"),
         F.max(F.when(F.col("code") == _RETRY, F.col("attempt"))).alias("last_retry"),
     )
+    # Read for the outcome and for the keys below; saved, so the log is not reduced twice.
+    per_key = checkpointed(per_key)
     # Every attempt before the first final one is a retry, so when no retry
     # comes after it the attempts so far are the retries plus the final one.
     # Only keys retried again after finishing (rare) count their earlier
     # attempts through a join, by runs of attempts, so that a key with very
-    # many of them is spread over many tasks.
+    # many of them is spread over many tasks.  While those keys are few, the log
+    # is cut to them where it is read.
     run = lambda attempt: F.floor(attempt / _ATTEMPT_RUN)
     later_retries = per_key.filter(
         F.col("final_attempt").isNotNull() & (F.col("last_retry") > F.col("final_attempt"))
     ).select(*keys, "final_attempt", F.explode(F.sequence(F.lit(0), run(F.col("final_attempt")))).alias("run"))
     so_far = (
-        per_attempt.withColumn("run", run(F.col("attempt")))
-        .join(later_retries, [*keys, "run"])
+        responses.select(*keys, "attempt", run(F.col("attempt")).alias("run"))
+        .join(broadcast_if_small(later_retries), [*keys, "run"])
         .filter(F.col("attempt") <= F.col("final_attempt"))
+        .select(*keys, "attempt")
+        .distinct()
         .groupBy(*keys)
         .agg(F.count("*").alias("so_far"))
     )

@@ -26,3 +26,14 @@ def test_billa_details_look_each_nutrient_up_once(spark):
     assert {k: r.status for k, r in got.items()} == dict(zip("0123456", ["ok", *["error"] * 5, "ok"]))
     assert got["0"].nutrition["Tuky"] == "2,5 g" and got["1"].nutrition == {}
     assert got["0"].allergens == ["Mléko", "Soja"] and got["6"].allergens == []
+
+
+def test_the_attempt_log_is_read_once_for_all_keys_and_once_for_keys_retried_later(spark, tmp_path):
+    log = [(1, 1, 503), (2, 2, 503), (3, 3, 200), (3, 3, 200), (4, 4, 503), (5, 1500, 200)]
+    rows = [(i, "off", "a", n, s, None, "{}") for i, n, s in log] + [(9, None, None, 1, 200, None, None)]
+    spark.createDataFrame(rows, RESPONSES).write.parquet(f"{tmp_path}/log")
+    resolved = details.resolve_attempts(spark.read.parquet(f"{tmp_path}/log"))
+    assert _plan(resolved).count("parquet") <= 1
+    assert {(r.lookup_key, r.outcome, r.response_id, r.attempts) for r in resolved.collect()} == {
+        ("a", "ok", 3, 3), (None, "ok", 9, 1),
+    }
