build_catalog: read each listed item in one pass

Symptom: building the catalog takes most of its CPU time to read the listed items.
Evidence: a CPU profile shows parts of an item copied out of the parsed page again for every value read from them, and prices parsed again for every column that uses them.
Fix: read the list of items with one typed read, and the shared prices and promotion texts in a projection of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1892 -> 1636 s, shuffle 2.21 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.76 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 499 -> 499 MB; at 6 GB of input CPU 6487 -> 5006 s, shuffle 13.23 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.59 GB, longest task 116 -> 67 s, peak JVM execution memory of a task 631 -> 631 MB; with hot keys, at 1 GB of input CPU 1598 -> 1023 s, shuffle 2.21 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.76 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 499 -> 499 MB.

@@ -37,19 +37,30 @@ PRODUCT_COLUMNS = [
     "item_pos",
 ]
 
+# What is read of a listed item: a Billa ``results[]`` item, or a Tesco one under ``node``.
+# A whole item is read in one pass over its fields.  A value whose JSON type
+# matters, or for which a missing key differs from ``null``, stays a variant.
+ITEM_TYPE = """struct<
+    slug: string, name: string, images: array<string>, parentCategories: array<array<struct<name: string>>>,
+    price: struct<
+        regular: struct<value: variant, perStandardizedQuantity: variant>,
+        loyalty: struct<value: variant, perStandardizedQuantity: variant>,
+        baseUnitLong: string>,
+    node: struct<
+        id: string, title: string, gtin: string, defaultImageUrl: variant,
+        sellers: struct<results: array<struct<
+            price: struct<price: variant, unitPrice: variant, unitOfMeasure: variant>,
+            promotions: variant>>>>>"""
+
 # Reject reasons, in the order the rules are checked.
 REASONS = ("bad_body", "missing_name", "missing_key", "bad_price", "missing_field", "bad_url")
 
 
-def _explode_items(files: DataFrame, items: Column, envelope_ok: Column) -> DataFrame:
-    """One row per item with its 0-based position; a bad file gives one row at -1."""
-    tagged = F.when(
-        envelope_ok,
-        F.transform(items, lambda x, i: F.struct(i.alias("pos"), x.alias("item"))),
-    ).otherwise(
-        F.array(F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("variant").alias("item")))
-    )
-    return files.select("*", F.inline(tagged))
+def _explode_items(files: DataFrame, items: Column) -> DataFrame:
+    """One row per item with its 0-based position; a file without a list of items gives one row at -1."""
+    placed = F.transform(items, lambda x, i: F.struct(i.alias("pos"), x.alias("item")))
+    bad = F.array(F.struct(F.lit(-1).alias("pos"), F.lit(None).cast(ITEM_TYPE).alias("item")))
+    return files.select("*", F.inline(F.coalesce(placed, bad)))
 
 
 def _number_or_text(v: Column) -> Column:
@@ -81,40 +92,50 @@ ITEM_FIELDS = [
 ]
 
 
-def _billa_fields(it: Column) -> dict[str, Column]:
-    """Candidate columns of one Billa ``results[]`` item."""
+def _shared_reads(item: Column) -> dict[str, Column]:
+    """Numbers and texts of an item that several candidate columns use, so they are read once; null for the other source."""
+    price = item["price"]
+    seller = F.get(item["node"]["sellers"]["results"], F.lit(0))
+    return {
+        "_regular": J.number(price["regular"]["value"]),
+        "_loyalty": J.number(price["loyalty"]["value"]),
+        "_price": _number_or_text(seller["price"]["price"]),
+        "_unit_price": _number_or_text(seller["price"]["unitPrice"]),
+        "_seller": seller,
+        "_promotion": F.try_variant_get(seller["promotions"], "$[0].description", "string"),
+        "_unit_info": F.try_variant_get(seller["promotions"], "$[0].unitSellingInfo", "string"),
+    }
 
-    def get(path: str, type_: str = "variant") -> Column:
-        return F.try_variant_get(it, path, type_)
 
-    first_path = J.array(it, "$.parentCategories[0]")
+def _billa_fields(item: Column) -> dict[str, Column]:
+    """Candidate columns of one Billa ``results[]`` item."""
+    first_path = F.get(item["parentCategories"], F.lit(0))
     category = F.when(
         F.coalesce(F.size(first_path) > 0, F.lit(False)),
-        F.coalesce(get("$.parentCategories[0][0].name", "string"), F.lit(C.UNKNOWN_CATEGORY)),
-    ).otherwise(file_category(F.col("file_name")))
-    regular = get("$.price.regular.value")
-    loyalty = J.number(get("$.price.loyalty.value"))
-    original = F.when(J.is_number(regular), J.number(regular) / 100)
+        F.coalesce(F.get(first_path, F.lit(0))["name"], F.lit(C.UNKNOWN_CATEGORY)),
+    ).otherwise(F.col("file_category"))
+    loyalty = F.col("_loyalty")
+    original = F.col("_regular") / 100
     ppu = F.coalesce(
-        F.nullif(J.number(get("$.price.loyalty.perStandardizedQuantity")), F.lit(0.0)),
-        J.number(get("$.price.regular.perStandardizedQuantity")),
+        F.nullif(J.number(item["price"]["loyalty"]["perStandardizedQuantity"]), F.lit(0.0)),
+        J.number(item["price"]["regular"]["perStandardizedQuantity"]),
     )
-    slug = get("$.slug", "string")
+    slug = item["slug"]
     return {
         "product_url": F.concat(F.lit(C.BILLA_PRODUCT_URL), slug),
         "lookup_id": slug,
         "product_category": category,
-        "item_name": get("$.name", "string"),
-        "image_url": get("$.images[0]", "string"),
+        "item_name": item["name"],
+        "image_url": F.get(item["images"], F.lit(0)),
         "original_price": original,
         "original_ppu": F.lit(None).cast("double"),
         "sale_price": F.when(loyalty.isNotNull(), loyalty / 100).otherwise(original),
         "sale_ppu": ppu / 100,
-        "unit_code": F.nullif(F.lower(get("$.price.baseUnitLong", "string")), F.lit("")),
+        "unit_code": F.nullif(F.lower(item["price"]["baseUnitLong"]), F.lit("")),
         "sale_requirement": F.when(loyalty.isNotNull(), F.lit(C.BILLA_CARD)),
         "gtin": F.lit(None).cast("string"),
         "fields_ok": F.lit(True),
-        "regular_is_number": J.is_number(regular),
+        "regular_is_number": F.col("_regular").isNotNull(),
         "loyalty_value": loyalty,
         "price_raw": F.lit(None).cast("variant"),
         "promotion_text": F.lit(None).cast("string"),
@@ -123,52 +144,43 @@ def _billa_fields(it: Column) -> dict[str, Column]:
 
 def _tesco_fields(item: Column) -> dict[str, Column]:
     """Candidate columns of one Tesco ``results[]`` element (its ``node``)."""
-    node = F.try_variant_get(item, "$.node", "variant")
-
-    def get(path: str, type_: str = "variant") -> Column:
-        return F.try_variant_get(node, path, type_)
-
-    seller = get("$.sellers.results[0]")
-    promos = J.array(seller, "$.promotions")
-    promo = F.try_variant_get(seller, "$.promotions[0]", "variant")
-    desc = F.try_variant_get(promo, "$.description", "string")
-    price = _number_or_text(F.try_variant_get(seller, "$.price.price", "variant"))
-    unit_price = _number_or_text(F.try_variant_get(seller, "$.price.unitPrice", "variant"))
+    node = item["node"]
+    prices, promos = F.col("_seller")["price"], F.col("_seller")["promotions"]
+    desc, price, unit_price = F.col("_promotion"), F.col("_price"), F.col("_unit_price")
     clubcard = F.coalesce(desc.contains(C.CLUBCARD_TEXT), F.lit(False))
     was_price = F.coalesce(desc.rlike("(?U)" + C.PERCENT_BEFORE), F.lit(False))
     promo_price = extract_price(desc)
-    token = F.substring_index(F.try_variant_get(promo, "$.unitSellingInfo", "string"), " ", 1)
+    token = F.substring_index(F.col("_unit_info"), " ", 1)
     token_value = numeric_text_to_double(F.translate(token, ",", "."))
-    image_v = get("$.defaultImageUrl")
     # A missing key rejects the item; an explicit JSON null image is allowed,
     # since the image is optional in the product schema.
     fields_ok = (
-        image_v.isNotNull()
-        & F.try_variant_get(seller, "$.promotions", "variant").isNotNull()
-        & F.try_variant_get(seller, "$.price.unitOfMeasure", "variant").isNotNull()
-        & ((F.coalesce(F.size(promos), F.lit(0)) == 0) | desc.isNotNull())
+        node["defaultImageUrl"].isNotNull()
+        & promos.isNotNull()
+        & prices["unitOfMeasure"].isNotNull()
+        & (F.try_variant_get(promos, "$[0]", "variant").isNull() | desc.isNotNull())
     )
-    tesco_id = get("$.id", "string")
+    tesco_id = node["id"]
     return {
         "product_url": F.concat(F.lit(C.TESCO_PRODUCT_URL), tesco_id),
         "lookup_id": tesco_id,
-        "product_category": file_category(F.col("file_name")),
-        "item_name": get("$.title", "string"),
-        "image_url": get("$.defaultImageUrl", "string"),
+        "product_category": F.col("file_category"),
+        "item_name": node["title"],
+        "image_url": F.try_variant_get(node["defaultImageUrl"], "$", "string"),
         "original_price": price,
         "original_ppu": unit_price,
         "sale_price": F.when(clubcard & ~was_price & promo_price.isNotNull(), promo_price).otherwise(price),
         "sale_ppu": F.when(clubcard & token_value.isNotNull(), token_value).otherwise(unit_price),
-        "unit_code": F.try_variant_get(seller, "$.price.unitOfMeasure", "string"),
+        "unit_code": F.try_variant_get(prices["unitOfMeasure"], "$", "string"),
         "sale_requirement": F.when(
-            F.try_variant_get(promo, "$.attributes[0]", "string") == C.CLUBCARD_ATTRIBUTE,
+            F.try_variant_get(promos, "$[0].attributes[0]", "string") == C.CLUBCARD_ATTRIBUTE,
             F.lit(C.TESCO_CARD),
         ),
-        "gtin": get("$.gtin", "string"),
+        "gtin": node["gtin"],
         "fields_ok": fields_ok,
         "regular_is_number": F.lit(None).cast("boolean"),
         "loyalty_value": F.lit(None).cast("double"),
-        "price_raw": F.try_variant_get(seller, "$.price.price", "variant"),
+        "price_raw": prices["price"],
         "promotion_text": desc,
     }
 
@@ -189,10 +201,12 @@ def source_items(pages: DataFrame, sources: tuple[str, ...] = (C.TESCO, C.BILLA)
     chosen = pages.filter(F.col("source").isin(*sources))
     files = with_document(latest_files(chosen) if latest else chosen)
     source, doc, body = F.col("source"), F.col("doc"), F.col("body")
-    results = F.when(
-        source == C.BILLA, F.when(J.is_object_text(body, doc), J.array(doc, "$.results"))
-    ).when(source == C.TESCO, F.when(J.is_array_text(body, doc), J.array(doc, "$[0].data.category.results")))
-    items = _explode_items(files, results, F.coalesce(results.isNotNull(), F.lit(False)))
+    listed = lambda path: F.try_variant_get(doc, path, f"array<{ITEM_TYPE}>")
+    results = F.when(source == C.BILLA, F.when(J.is_object_text(body, doc), listed("$.results"))).when(
+        source == C.TESCO, F.when(J.is_array_text(body, doc), listed("$[0].data.category.results"))
+    )
+    items = _explode_items(files.withColumn("file_category", file_category(F.col("file_name"))), results)
+    items = items.select("*", *[c.alias(name) for name, c in _shared_reads(F.col("item")).items()])
     billa = _billa_fields(F.col("item"))
     tesco = _tesco_fields(F.col("item"))
     fields = [
